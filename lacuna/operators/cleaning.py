@@ -137,6 +137,13 @@ SELECT subject_id, admittime, anchor_age, outcome, charttime,
 FROM ({_wide_sql()})
 """
 
+def long_sql(source_sql: str, columns: list[str], key: str = "subject_id") -> str:
+    """(key, feature, value) rows of ``columns`` of a statement, nulls kept, for DuckDB."""
+    return "\nUNION ALL ".join(
+        f"SELECT {key}, '{c}' AS feature, CAST({c} AS DOUBLE) AS value FROM ({source_sql})"
+        for c in columns)
+
+
 _BUDGET_COLUMNS = ["subject_id", "admittime", "anchor_age", "outcome", "charttime"] + presets.FEATURE_COLUMNS
 
 BUDGETED_SQL = f"""
@@ -161,25 +168,19 @@ FROM ({BUDGETED_COUNTED_SQL}) b JOIN (VALUES (0), (2), (5), (10), (12)) t(tier)
 
 MISSING_MASK_SQL = f"""
 SELECT subject_id, feature, value, value IS NULL AS missing FROM (
-  UNPIVOT INCLUDE NULLS (SELECT subject_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in presets.IMPUTED_COLUMNS)}
-           FROM ({CLEAN_FEATURE_TABLE_SQL}))
-  ON {", ".join(presets.IMPUTED_COLUMNS)} INTO NAME feature VALUE value
+{long_sql(CLEAN_FEATURE_TABLE_SQL, presets.IMPUTED_COLUMNS)}
 )
 """
 
 FEATURE_RANGES_SQL = f"""
 SELECT feature, min(value) AS min, max(value) AS max, avg(value) AS mean FROM (
-  UNPIVOT INCLUDE NULLS (SELECT subject_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in presets.IMPUTED_COLUMNS)}
-           FROM ({BUDGETED_SQL}))
-  ON {", ".join(presets.IMPUTED_COLUMNS)} INTO NAME feature VALUE value
+{long_sql(BUDGETED_SQL, presets.IMPUTED_COLUMNS)}
 ) GROUP BY feature
 """
 
 CLEANING_AUDIT_SQL = f"""
-WITH b AS (UNPIVOT INCLUDE NULLS (SELECT subject_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in presets.IMPUTED_COLUMNS)} FROM ({_wide_sql()}))
-           ON {", ".join(presets.IMPUTED_COLUMNS)} INTO NAME feature VALUE value),
-a AS (UNPIVOT INCLUDE NULLS (SELECT subject_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in presets.IMPUTED_COLUMNS)} FROM ({CLEAN_FEATURE_TABLE_SQL}))
-           ON {", ".join(presets.IMPUTED_COLUMNS)} INTO NAME feature VALUE value)
+WITH b AS ({long_sql(_wide_sql(), presets.IMPUTED_COLUMNS)}),
+a AS ({long_sql(CLEAN_FEATURE_TABLE_SQL, presets.IMPUTED_COLUMNS)})
 SELECT b.feature,
   100.0 * count(*) FILTER (WHERE b.value IS NULL) / count(*) AS missing_before_pct,
   100.0 * count(*) FILTER (WHERE b.value IS NOT NULL AND a.value IS NULL) / count(*) AS removed_pct,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lacuna import presets
-from lacuna.operators import cleaning, cohort, readings
-from lacuna.sources.tables import Tables
+from lacuna.operators import cleaning, cohort, profiling, readings
+from lacuna.sources.tables import RAW_TABLES, Tables
 
 
 # ---- shared stages -------------------------------------------------------------------------
@@ -157,3 +157,39 @@ def feature_ranges(spark: SparkSession, root: str) -> DataFrame:
 
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.cleaning_audit(wide_table(spark, root))
+
+
+# ---- profiling -----------------------------------------------------------------------------
+
+def numeric_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.numeric_profile(clean_table(spark, root))
+
+
+def category_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return profiling.category_counts({"admissions": t.admissions, "patients": t.patients})
+
+
+def duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return profiling.duplicate_rows({n: t.read(n) for n in RAW_TABLES})
+
+
+def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.null_counts(Tables(spark, root).chartevents)
+
+
+def outcome_stats(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.outcome_stats(cohort_table(spark, root))
+
+
+def feature_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.feature_bounds(ground_truth(spark, root))
+
+
+def box_summary(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.box_summary(clean_table(spark, root))
+
+
+def kernel_density(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.kernel_density(clean_table(spark, root))
