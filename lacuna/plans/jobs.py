@@ -8,9 +8,13 @@ and ``lacuna.models``. Every job takes ``(spark, root)`` where ``root`` is the f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.operators import cleaning, cohort, profiling, readings
+from lacuna.imputers import registry, simple
+from lacuna.operators import (cleaning, cohort, masking, metrics, profiling, readings, reshape,
+                              sampling)
+from lacuna.session import materialize
 from lacuna.sources.tables import RAW_TABLES, Tables
 
 
@@ -193,3 +197,182 @@ def box_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def kernel_density(spark: SparkSession, root: str) -> DataFrame:
     return profiling.kernel_density(clean_table(spark, root))
+
+
+# ---- masking and sampling ------------------------------------------------------------------
+
+DEFAULT_SCENARIO = ("mcar", 0.2)
+
+
+def truth_long(spark: SparkSession, root: str) -> DataFrame:
+    return reshape.to_long(ground_truth(spark, root), ["subject_id"], presets.IMPUTED_COLUMNS)
+
+
+def mask_suite(spark: SparkSession, root: str, seed: int = presets.MASK_SEED) -> DataFrame:
+    return masking.mask_suite(ground_truth(spark, root), seed=seed)
+
+
+def _single_mask(spark, root, mechanism, level=0.2, seed=presets.MASK_SEED):
+    masks = masking.mask_suite(ground_truth(spark, root), [(mechanism, level)], seed=seed)
+    return masks.select("subject_id", "feature", "true_value", "observed")
+
+
+def mask_mcar(spark: SparkSession, root: str, level: float = 0.2) -> DataFrame:
+    return _single_mask(spark, root, "mcar", level)
+
+
+def mask_central(spark: SparkSession, root: str, level: float = 0.2) -> DataFrame:
+    return _single_mask(spark, root, "mnar_central", level)
+
+
+def mask_lower(spark: SparkSession, root: str, level: float = 0.2) -> DataFrame:
+    return _single_mask(spark, root, "mnar_lower", level)
+
+
+def mask_upper(spark: SparkSession, root: str, level: float = 0.2) -> DataFrame:
+    return _single_mask(spark, root, "mnar_upper", level)
+
+
+def labelled_tier(spark: SparkSession, root: str, limit: int = 2) -> DataFrame:
+    return cleaning.tier(tier_table(spark, root), limit)
+
+
+def undersample(spark: SparkSession, root: str, limit: int = 2) -> DataFrame:
+    return sampling.undersample(labelled_tier(spark, root, limit)).select("subject_id", "outcome")
+
+
+def oversample(spark: SparkSession, root: str, limit: int = 2) -> DataFrame:
+    return sampling.oversample(labelled_tier(spark, root, limit)).select(
+        "subject_id", "outcome", F.col("copy").cast("int"))
+
+
+def stratified_folds(spark: SparkSession, root: str, k: int = 5, limit: int = 2) -> DataFrame:
+    return sampling.stratified_folds(labelled_tier(spark, root, limit), k).select(
+        "subject_id", "outcome", "fold")
+
+
+def seeded_shuffle(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.seeded_shuffle(ground_truth(spark, root)).select("subject_id", "position")
+
+
+# ---- imputation ----------------------------------------------------------------------------
+
+def scenario_wide(spark: SparkSession, root: str, scenario=DEFAULT_SCENARIO) -> DataFrame:
+    masks = masking.mask_suite(ground_truth(spark, root), [scenario])
+    return masking.masked_wide(masks, *scenario)
+
+
+def _impute_query(spark, root, name, param=None):
+    wide = scenario_wide(spark, root)
+    return registry.imputed_long(wide, registry.impute_table(wide, name, param))
+
+
+def impute_mean(spark: SparkSession, root: str) -> DataFrame:
+    return _impute_query(spark, root, "mean")
+
+
+def impute_median(spark: SparkSession, root: str) -> DataFrame:
+    return _impute_query(spark, root, "median")
+
+
+def impute_knn(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    return _impute_query(spark, root, "knn", str(k))
+
+
+def impute_mice_linear(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+    return _impute_query(spark, root, "mice_linear", str(rounds))
+
+
+def impute_mice_forest(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+    return _impute_query(spark, root, "mice_forest", str(rounds))
+
+
+def impute_mice_matching(spark: SparkSession, root: str, rounds: int = 20) -> DataFrame:
+    return _impute_query(spark, root, "mice_matching", str(rounds))
+
+
+def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
+    clean = clean_table(spark, root)
+    model = simple.fit_minmax(clean)
+    long = reshape.to_long(clean, ["subject_id"], presets.IMPUTED_COLUMNS)
+    scaled, restored = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for c in presets.IMPUTED_COLUMNS:
+        is_c = F.col("feature") == c
+        scaled = F.when(is_c, model.scale_column(c, F.col("value"))).otherwise(scaled)
+    out = long.withColumn("scaled", scaled)
+    for c in presets.IMPUTED_COLUMNS:
+        restored = F.when(F.col("feature") == c,
+                          model.restore_column(c, F.col("scaled"))).otherwise(restored)
+    return out.withColumn("restored", restored)
+
+
+def impute_datasets(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    return registry.impute_scenarios(mask_suite(spark, root), specs or registry.DEFAULT_SPECS)
+
+
+def align_truth(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    masks = materialize(mask_suite(spark, root))
+    return metrics.align_truth(masks, registry.impute_scenarios(masks, specs or registry.DEFAULT_SPECS))
+
+
+def _aligned_default(spark, root):
+    masks = masking.mask_suite(ground_truth(spark, root), [DEFAULT_SCENARIO])
+    return metrics.align_truth(masks, registry.impute_scenarios(masks, [("mean", None)]))
+
+
+def masked_mae(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.masked_mae(_aligned_default(spark, root)).select("feature", "masked", "mae")
+
+
+def nmae(spark: SparkSession, root: str) -> DataFrame:
+    mae = metrics.masked_mae(_aligned_default(spark, root))
+    return metrics.nmae(mae, truth_long(spark, root))
+
+
+def nmae_masked_iqr(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.nmae_masked_iqr(_aligned_default(spark, root))
+
+
+def error_sweep(spark: SparkSession, root: str, specs=None) -> DataFrame:
+    masks = materialize(mask_suite(spark, root))
+    imputed = materialize(registry.impute_scenarios(masks, specs or registry.DEFAULT_SPECS))
+    runs = imputed.select(*metrics.RUN).distinct()
+    return metrics.error_table(metrics.align_truth(masks, imputed), truth_long(spark, root), runs)
+
+
+def density_histogram(spark: SparkSession, root: str) -> DataFrame:
+    original = truth_long(spark, root).withColumn("series", F.lit("original"))
+    masks = masking.mask_suite(ground_truth(spark, root), [DEFAULT_SCENARIO])
+    imputed = registry.impute_scenarios(masks, [("mean", None)]).select(
+        "feature", "value", F.lit("imputed").alias("series"))
+    return profiling.density_histogram(original.select("feature", "series", "value")
+                                       .unionByName(imputed.select("feature", "series", "value")))
+
+
+# ---- classifier scores on one feature ------------------------------------------------------
+
+SCORE_FEATURE = "heart_rate"
+SCORE_THRESHOLD = 110.0
+
+
+def scored_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    rows = clean_table(spark, root).where(F.col(SCORE_FEATURE).isNotNull())
+    rows = sampling.stratified_folds(rows, k)
+    return rows.withColumn("predicted", F.when(F.col(SCORE_FEATURE) >= SCORE_THRESHOLD, "DIED")
+                           .otherwise("SURVIVED"))
+
+
+def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.roc_auc(clean_table(spark, root), score=SCORE_FEATURE)
+
+
+def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.roc_curve(clean_table(spark, root), score=SCORE_FEATURE)
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.classification_metrics(scored_rows(spark, root))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.confusion_matrix(scored_rows(spark, root))

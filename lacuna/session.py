@@ -64,3 +64,44 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     local_root = root[5:] if root.startswith("file:") else root
     os.makedirs(local_root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``lacuna`` importable in Python workers that run its Arrow tasks.
+
+    Installed packages need nothing. Otherwise the package folder is zipped once per
+    SparkContext and added with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    import importlib.util
+    import zipfile
+
+    here = os.path.dirname(os.path.abspath(__file__))
+    spec = importlib.util.find_spec("lacuna")
+    installed = spec is not None and spec.origin and "site-packages" in spec.origin
+    if not installed:
+        folder = tempfile.mkdtemp(prefix="lacuna-pkg-")
+        archive = os.path.join(folder, "lacuna.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+            for base, _, files in os.walk(here):
+                for name in files:
+                    if name.endswith(".py"):
+                        full = os.path.join(base, name)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(here)))
+        sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and read it back with short lineage.
+
+    Used where a derived table is read by several jobs (statistics, then a transform), so the
+    raw tables are not re-scanned, and a lost executor recovers from the written copy.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
