@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lacuna import presets
 from lacuna.imputers import registry, simple
-from lacuna.operators import (cleaning, cohort, masking, metrics, profiling, readings, reshape,
-                              sampling)
-from lacuna.session import materialize
+from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
+                              reshape, sampling)
+from lacuna.session import materialize, scratch_dir
+from lacuna.sources import sinks
 from lacuna.sources.tables import RAW_TABLES, Tables
 
 
@@ -376,3 +377,58 @@ def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return metrics.confusion_matrix(scored_rows(spark, root))
+
+
+# ---- trial ledger --------------------------------------------------------------------------
+
+def _ledger(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).trial_scores
+
+
+def best_feature_error(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.best_feature_error(_ledger(spark, root))
+
+
+def error_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.error_leaderboard(_ledger(spark, root))
+
+
+def downstream_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.downstream_leaderboard(_ledger(spark, root))
+
+
+def parameter_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.parameter_sensitivity(_ledger(spark, root))
+
+
+def best_trial(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.best_trial(_ledger(spark, root))
+
+
+def top_trials(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return ledger.top_trials(_ledger(spark, root), n)
+
+
+def scenario_labels(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.scenario_labels(_ledger(spark, root))
+
+
+def ledger_quality(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.ledger_quality(_ledger(spark, root))
+
+
+def resume_search(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.resume_search(_ledger(spark, root))
+
+
+def pending_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.pending_scenarios(_ledger(spark, root))
+
+
+def ledger_append(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Append the trial table to a new ledger twice and read it back."""
+    store = sinks.Ledger(spark, path or scratch_dir(spark, "ledger") + "/ledger")
+    batch = _ledger(spark, root)
+    store.append(batch)
+    store.append(batch)
+    return store.trials()
