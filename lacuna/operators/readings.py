@@ -311,3 +311,17 @@ SELECT subject_id, anchor_age, CAST(time_diff AS DOUBLE) AS time_diff,
   {feature_select_sql("arg_min(CASE WHEN measurement = '{m}' THEN value_number END, CASE WHEN measurement = '{m}' AND value_number IS NOT NULL THEN charttime END)")}
 FROM kept GROUP BY subject_id, anchor_age, time_diff
 """
+
+
+STREAM_WORST_READING_SQL = f"""
+SELECT e.subject_id, m.measurement, max({parse_sql('e.value')}) AS max_value, count(*) AS readings
+FROM chartevents e JOIN measurement_items m ON e.itemid = m.itemid
+WHERE {parse_sql('e.value')} IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_HOURLY_MEAN_SQL = f"""
+SELECT e.subject_id, m.measurement, date_trunc('hour', e.charttime) AS window_start,
+       avg({parse_sql('e.value')}) AS mean_value, count(*) AS readings
+FROM chartevents e JOIN measurement_items m ON e.itemid = m.itemid
+WHERE {parse_sql('e.value')} IS NOT NULL GROUP BY 1, 2, 3
+"""

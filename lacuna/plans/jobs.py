@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from lacuna import presets
 from lacuna.imputers import registry, simple
 from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
-                              reshape, sampling)
+                              reshape, sampling, scoring)
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
+from lacuna.streaming import readings as stream_readings
 from lacuna.sources.tables import RAW_TABLES, Tables
 
 
@@ -432,3 +433,45 @@ def ledger_append(spark: SparkSession, root: str, path: str | None = None) -> Da
     store.append(batch)
     store.append(batch)
     return store.trials()
+
+
+# ---- severity scoring ----------------------------------------------------------------------
+
+def coma_points(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    events = readings.mapped_events(t.chartevents, t.measurement_items,
+                                    ["subject_id", "charttime", "itemid", "value"])
+    return scoring.coma_scale_rows(events)
+
+
+def oxygenation(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.oxygenation_table(clean_table(spark, root))
+
+
+def band_points(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.heart_rate_points(clean_table(spark, root))
+
+
+def severity_table(spark: SparkSession, root: str) -> DataFrame:
+    return scoring.severity_table(clean_table(spark, root))
+
+
+# ---- streaming -----------------------------------------------------------------------------
+
+def _stream_job(spark: SparkSession, root: str, build, keys, folder: str | None = None):
+    out = folder or scratch_dir(spark, "stream")
+    events = stream_readings.event_stream(spark, root, glob="chartevents.parquet")
+    query = stream_readings.run_to_table(build(events, Tables(spark, root).measurement_items),
+                                         f"{out}/state", f"{out}/checkpoint")
+    query.awaitTermination()
+    return stream_readings.latest_state(spark, f"{out}/state", keys)
+
+
+def stream_worst_reading(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _stream_job(spark, root, stream_readings.worst_reading_stream,
+                       ["subject_id", "measurement"], folder)
+
+
+def stream_hourly_mean(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return _stream_job(spark, root, stream_readings.hourly_mean_stream,
+                       ["subject_id", "measurement", "window_start"], folder)
