@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lacuna import presets
 from lacuna.imputers import registry, simple
+from lacuna.models import classifier
 from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
                               reshape, sampling, scoring)
+from lacuna.plans import downstream
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
 from lacuna.streaming import readings as stream_readings
@@ -475,3 +477,63 @@ def stream_worst_reading(spark: SparkSession, root: str, folder: str | None = No
 def stream_hourly_mean(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     return _stream_job(spark, root, stream_readings.hourly_mean_stream,
                        ["subject_id", "measurement", "window_start"], folder)
+
+
+# ---- downstream prediction -----------------------------------------------------------------
+
+# Registered runs use a small search: every MLlib fit is tens of Spark jobs, so the study's
+# full search (20 trials x 10 folds x up to 300 trees per grid point) is a parameter.
+DEMO_TRIALS, DEMO_FOLDS = 2, 3
+SWEEP_GRID = {"gamma": [0.01], "learning_rate": [0.1], "max_depth": [3], "n_trees": [10]}
+
+
+def imputed_default_tier(spark: SparkSession, root: str, tier: int = 2) -> DataFrame:
+    return downstream.imputed_tier(tier_table(spark, root), tier, "mean", None)
+
+
+def boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.boosted_classifier(imputed_default_tier(spark, root))
+
+
+def cross_validate(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    return classifier.cross_validate(imputed_default_tier(spark, root), folds=folds)
+
+
+def tune_classifier(spark: SparkSession, root: str, trials: int = DEMO_TRIALS,
+                    folds: int = DEMO_FOLDS) -> DataFrame:
+    return classifier.tune_classifier(imputed_default_tier(spark, root), trials, folds)
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    tiers = materialize(tier_table(spark, root))
+    out = None
+    for tier in presets.DOWNSTREAM_TIERS:
+        for imputer, param in [("mean", None), ("median", None)]:
+            data = downstream.imputed_tier(tiers, tier, imputer, param)
+            part = classifier.feature_importance(data).select(
+                F.lit(imputer).alias("imputer"), F.lit(tier).cast("int").alias("tier"), "*")
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+def downstream_score(spark: SparkSession, root: str, tier: int = 2, imputer: str = "mean",
+                     param: str | None = None, undersampled: bool = False,
+                     trials: int = DEMO_TRIALS, folds: int = DEMO_FOLDS) -> DataFrame:
+    return downstream.downstream_score(tier_table(spark, root), tier, imputer, param,
+                                       undersampled, trials, folds)
+
+
+def downstream_sweep(spark: SparkSession, root: str, results_path: str | None = None,
+                     trials: int = 1, folds: int = 2) -> DataFrame:
+    path = results_path or scratch_dir(spark, "sweep") + "/results"
+    return downstream.downstream_sweep(tier_table(spark, root), path, trials=trials, folds=folds,
+                                       grid=SWEEP_GRID)
+
+
+def refit_best(spark: SparkSession, root: str, folds: int = DEMO_FOLDS) -> DataFrame:
+    settings = classifier.BoostedSettings(n_trees=20)
+    return downstream.refit_best(tier_table(spark, root), _ledger(spark, root), settings, folds)
+
+
+def importance_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return downstream.importance_matrix(refit_best(spark, root))
