@@ -1,0 +1,449 @@
+"""Neural imputers trained data-parallel on Spark: an importance-weighted autoencoder (MIWAE)
+and a Wasserstein adversarial imputer with gradient penalty (WGAIN).
+
+Both are small dense networks written in NumPy with explicit gradients. Training is local
+SGD with model averaging: rows are hashed by key into fixed shards (one partition each);
+every round the driver broadcasts the weights, each shard runs Adam over its minibatches in
+a ``mapInPandas`` task and returns only its weights and loss sums, and the driver averages
+the weights by shard size. The driver holds weights and losses, never rows. Random draws
+are seeded by (seed, round, shard) in training and by row key at inference, so task
+retries reproduce the same numbers. Inputs are min-max scaled; the mask is 1 where observed.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lacuna import presets
+from lacuna.imputers.simple import fit_minmax
+from lacuna.session import materialize, ship_package
+
+NEURAL_FEATURES = presets.FEATURE_COLUMNS  # the 13 measurements, without age
+
+
+# ---- dense layers -----------------------------------------------------------------------
+
+def glorot(rng, n_in, n_out):
+    lim = np.sqrt(6.0 / (n_in + n_out))
+    return [rng.uniform(-lim, lim, (n_in, n_out)), np.zeros(n_out)]
+
+
+def mlp_init(rng, sizes):
+    return [p for a, b in zip(sizes[:-1], sizes[1:]) for p in glorot(rng, a, b)]
+
+
+def mlp_forward(params, x):
+    """ReLU hidden layers, linear last layer; returns output and the cache for backward."""
+    acts, h = [x], x
+    n = len(params) // 2
+    for i in range(n):
+        z = h @ params[2 * i] + params[2 * i + 1]
+        h = np.maximum(z, 0.0) if i < n - 1 else z
+        acts.append(h)
+    return h, acts
+
+
+def mlp_backward(params, acts, grad_out):
+    """Gradients of the parameters and of the input, given d loss / d output."""
+    n = len(params) // 2
+    grads = [None] * len(params)
+    g = grad_out
+    for i in reversed(range(n)):
+        h_in = acts[i]
+        grads[2 * i] = h_in.T @ g
+        grads[2 * i + 1] = g.sum(axis=0)
+        g = g @ params[2 * i].T
+        if i > 0:
+            g = g * (acts[i] > 0)
+    return grads, g
+
+
+def keyed_normals(keys: np.ndarray, seed: int, n: int) -> np.ndarray:
+    """n standard normal draws per row, a pure function of (seed, key, j): splitmix64 hashes
+    give uniforms, Box-Muller turns them into normals. Vectorized over rows."""
+    with np.errstate(over="ignore"):
+        k = keys.astype(np.uint64)[:, None]
+        j = np.arange(2 * n, dtype=np.uint64)[None, :]
+        x = (k * np.uint64(0x9E3779B97F4A7C15)) ^ (np.uint64(seed) * np.uint64(0xBF58476D1CE4E5B9))
+        x = x + j * np.uint64(0x94D049BB133111EB)
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    u = (x >> np.uint64(11)).astype(np.float64) / float(2 ** 53)
+    u1, u2 = u[:, :n], u[:, n:]
+    return np.sqrt(-2.0 * np.log1p(-u1)) * np.cos(2.0 * np.pi * u2)
+
+
+def sigmoid(z):
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -30, 30)))
+
+
+@dataclass
+class Adam:
+    lr: float = 1e-3
+    beta1: float = 0.5
+    beta2: float = 0.9
+    clip: float = 1.0
+    decay: float = 0.98
+    decay_steps: int = 5000
+    state: dict = field(default_factory=dict)
+
+    def step(self, name, params, grads, t):
+        norm = np.sqrt(sum(float((g * g).sum()) for g in grads))
+        scale = min(1.0, self.clip / norm) if norm > 0 else 1.0
+        lr = self.lr * self.decay ** (t / self.decay_steps)
+        m, v = self.state.setdefault(name, ([np.zeros_like(p) for p in params],
+                                            [np.zeros_like(p) for p in params]))
+        out = []
+        for i, (p, g) in enumerate(zip(params, grads)):
+            g = g * scale
+            m[i] = self.beta1 * m[i] + (1 - self.beta1) * g
+            v[i] = self.beta2 * v[i] + (1 - self.beta2) * g * g
+            mh, vh = m[i] / (1 - self.beta1 ** t), v[i] / (1 - self.beta2 ** t)
+            out.append(p - lr * mh / (np.sqrt(vh) + 1e-7))
+        return out
+
+
+def flatten(groups):
+    return np.concatenate([p.ravel() for g in groups for p in g])
+
+
+def unflatten(vec, like):
+    out, i = [], 0
+    for g in like:
+        grp = []
+        for p in g:
+            grp.append(vec[i:i + p.size].reshape(p.shape))
+            i += p.size
+        out.append(grp)
+    return out
+
+
+# ---- MIWAE ------------------------------------------------------------------------------
+
+@dataclass
+class MiwaeConfig:
+    latent: int = 8
+    samples: int = 10
+    hidden: tuple = (64, 32, 16)
+    lr: float = 1e-4
+    batch: int = 64
+    epochs: int = 1000
+    patience: int = 50
+    min_gain: float = 1e-4
+    validation: float = 0.2
+    # "gaussian" (fixed sd on scaled values) or "bernoulli" (masked cross-entropy).
+    likelihood: str = "gaussian"
+    sd: float = 0.1
+
+
+def miwae_init(rng, d, cfg: MiwaeConfig):
+    enc = mlp_init(rng, [2 * d, *cfg.hidden, 2 * cfg.latent])
+    dec = mlp_init(rng, [cfg.latent, *reversed(cfg.hidden), d])
+    return [enc, dec]
+
+
+def miwae_loss_grad(nets, x, m, rng, cfg: MiwaeConfig, want_grad=True, eps=None):
+    """Negative importance-weighted bound per row and its gradients (x zero-filled, m mask)."""
+    enc, dec = nets
+    b, d = x.shape
+    k, L = cfg.samples, cfg.latent
+    out, enc_acts = mlp_forward(enc, np.hstack([x * m, m]))
+    mu, logvar_raw = out[:, :L], out[:, L:]
+    logvar = np.clip(logvar_raw, -10, 10)
+    sd = np.exp(logvar / 2)
+    eps = rng.standard_normal((k, b, L)) if eps is None else eps
+    z = mu[None] + eps * sd[None]
+    logits, dec_acts = mlp_forward(dec, z.reshape(k * b, L))
+    p = sigmoid(logits).reshape(k, b, d)
+    gauss = getattr(cfg, "likelihood", "bernoulli") == "gaussian"
+    if gauss:
+        ll = (-0.5 * m[None] * ((x[None] - p) / cfg.sd) ** 2).sum(-1)
+    else:
+        ll = (m[None] * (x[None] * np.log(p + 1e-7) + (1 - x[None]) * np.log(1 - p + 1e-7))).sum(-1)
+    log_pz = -0.5 * (z ** 2).sum(-1)
+    log_qz = -0.5 * (eps ** 2).sum(-1) - 0.5 * logvar.sum(-1)[None]
+    logw = ll + log_pz - log_qz
+    mx = logw.max(0)
+    lse = mx + np.log(np.exp(logw - mx).mean(0))
+    loss = -lse
+    if not want_grad:
+        return loss, None, p, logw
+    w = np.exp(logw - mx)
+    w = w / w.sum(0)
+    g_logw = -w / b  # d mean loss / d log w
+    if gauss:
+        dll = m[None] * (x[None] - p) / cfg.sd ** 2 * p * (1 - p)
+    else:
+        dll = m[None] * (x[None] - p)
+    g_logits = (g_logw[..., None] * dll).reshape(k * b, d)
+    g_dec, g_z = mlp_backward(dec, dec_acts, g_logits)
+    g_z = g_z.reshape(k, b, L) + g_logw[..., None] * (-z)
+    g_mu = g_z.sum(0)
+    g_logvar = (g_z * eps * sd[None] / 2).sum(0) + 0.5 * g_logw.sum(0)[:, None]
+    g_logvar = g_logvar * ((logvar_raw > -10) & (logvar_raw < 10))
+    g_enc, _ = mlp_backward(enc, enc_acts, np.hstack([g_mu, g_logvar]))
+    return loss, [g_enc, g_dec], p, logw
+
+
+# ---- WGAIN ------------------------------------------------------------------------------
+
+@dataclass
+class WgainConfig:
+    noise: int = 10
+    hidden: tuple = (64, 32)
+    critic_hidden: tuple = (64, 32)
+    lr: float = 1e-3
+    critic_lr: float = 1e-4
+    batch: int = 64
+    epochs: int = 1000
+    patience: int = 100
+    n_critic: int = 5
+    # Weight of the adversarial term; the study searched 10-100, but on small tables a weight
+    # near 1 keeps the reconstruction term in charge (see the tests' held-out comparison).
+    alpha: float = 1.0
+    beta: float = 10.0
+    penalty: float = 10.0
+    hint: float = 0.2
+    hide: float = 0.2
+
+
+def wgain_init(rng, d, cfg: WgainConfig):
+    if len(cfg.critic_hidden) != 2:
+        raise ValueError("the critic has exactly two hidden layers (its penalty is derived for it)")
+    gen = mlp_init(rng, [2 * d + cfg.noise, *cfg.hidden, d])
+    crit = mlp_init(rng, [2 * d, *cfg.critic_hidden, 1])
+    return [gen, crit]
+
+
+def critic_penalty(crit, u, lam):
+    """Gradient penalty lam * (|dD/dx| - 1)^2 for a two-hidden-layer ReLU critic and its
+    gradients w.r.t. the critic weights (activation masks are fixed within a region)."""
+    W1, b1, W2, b2, W3, _ = crit
+    d = u.shape[1] // 2
+    a1 = (u @ W1 + b1) > 0
+    h1 = np.maximum(u @ W1 + b1, 0)
+    a2 = (h1 @ W2 + b2) > 0
+    q = a2 * W3[:, 0][None]                      # [b, H2]
+    h = a1 * (q @ W2.T)                          # [b, H1]
+    g = h @ W1.T                                 # [b, 2d] input gradient
+    gx = g[:, :d]
+    norm = np.sqrt((gx ** 2).sum(1) + 1e-12)
+    pen = lam * ((norm - 1) ** 2).mean()
+    s = np.zeros_like(g)
+    s[:, :d] = (2 * lam * (norm - 1) / norm)[:, None] * gx / len(u)
+    gW1 = s.T @ h                                # d pen / d W1  [2d, H1]
+    r = a1 * (s @ W1)                            # [b, H1]
+    gW2 = r.T @ q                                # [H1, H2]
+    gW3 = (a2 * (r @ W2)).sum(0)[:, None]        # [H2, 1]
+    zeros = [np.zeros_like(b1), np.zeros_like(b2), np.zeros((1,))]
+    return pen, [gW1, zeros[0], gW2, zeros[1], gW3, zeros[2]]
+
+
+def wgain_generate(gen, x, m, rng, cfg: WgainConfig, fill_sd=1.0, draws=None):
+    if draws is None:
+        draws = rng.standard_normal((len(x), x.shape[1] + cfg.noise))
+    xin = np.where(m > 0, x, draws[:, :x.shape[1]] * fill_sd)
+    z = draws[:, x.shape[1]:]
+    logits, acts = mlp_forward(gen, np.hstack([xin, m, z]))
+    return sigmoid(logits), acts, np.hstack([xin, m, z])
+
+
+def wgain_step(nets, x, m, means, rng, cfg, opt_g, opt_c, t, update_gen):
+    gen, crit = nets
+    b, d = x.shape
+    hide = (rng.random(x.shape) < cfg.hide) & (m > 0)
+    m_in = m * (~hide)
+    g_out, g_acts, _ = wgain_generate(gen, x, m_in, rng, cfg)
+    fake = m_in * x + (1 - m_in) * g_out
+    real = np.where(m > 0, x, means[None])
+    hint = (rng.random(x.shape) < cfg.hint) * (1 - m_in)
+    d_fake, c_fake = mlp_forward(crit, np.hstack([fake, hint]))
+    d_real, c_real = mlp_forward(crit, np.hstack([real, hint]))
+    u = rng.random((b, 1))
+    mix = np.hstack([u * real + (1 - u) * fake, hint])
+    pen, g_pen = critic_penalty(crit, mix, cfg.penalty)
+    loss_c = d_fake.mean() - d_real.mean() + pen
+    gf, _ = mlp_backward(crit, c_fake, np.full((b, 1), 1.0 / b))
+    gr, _ = mlp_backward(crit, c_real, np.full((b, 1), -1.0 / b))
+    grads_c = [a + c + e for a, c, e in zip(gf, gr, g_pen)]
+    crit = opt_c.step("critic", crit, grads_c, t)
+    loss_g = np.nan
+    if update_gen:
+        d_fake, c_fake = mlp_forward(crit, np.hstack([fake, hint]))
+        _, g_in = mlp_backward(crit, c_fake, np.full((b, 1), -cfg.alpha / b))
+        g_fake = g_in[:, :d] * (1 - m_in)
+        n_hidden = max(hide.sum(), 1)
+        rec = ((hide * (x - g_out)) ** 2).sum() / n_hidden
+        g_rec = cfg.beta * 2 * hide * (g_out - x) / n_hidden
+        g_logits = (g_fake + g_rec) * g_out * (1 - g_out)
+        grads_g, _ = mlp_backward(gen, g_acts, g_logits)
+        gen = opt_g.step("generator", gen, grads_g, t)
+        loss_g = -cfg.alpha * d_fake.mean() + cfg.beta * rec
+    return [gen, crit], loss_c, loss_g
+
+
+# ---- data-parallel training -------------------------------------------------------------
+
+@dataclass
+class NeuralModel:
+    kind: str
+    features: list[str]
+    nets: list
+    config: object
+    lo: np.ndarray
+    span: np.ndarray
+    col_sd: np.ndarray
+    means: np.ndarray
+    history: list = field(default_factory=list)
+    stopped_at: int = 0
+
+    def transform(self, df: DataFrame, key: str = "subject_id", seed: int = presets.MASK_SEED,
+                  weighted: bool = False) -> DataFrame:
+        """Fill missing cells; draws are seeded by row key so reruns give the same values."""
+        ship_package(df.sparkSession)
+        feats, cols = self.features, df.columns
+        bc = df.sparkSession.sparkContext.broadcast(
+            (self.kind, self.nets, self.config, self.lo, self.span, self.col_sd))
+        schema = ", ".join(f"`{c}` double" if c in feats else f"`{c}` {t}" for c, t in df.dtypes)
+
+        def fill(batches):
+            kind, nets, cfg, lo, span, col_sd = bc.value
+            for pdf in batches:
+                raw = pdf[feats].to_numpy(dtype=np.float64)
+                m = (~np.isnan(raw)).astype(np.float64)
+                x = np.where(m > 0, (raw - lo) / span, 0.0)
+                keys = pdf[key].to_numpy(dtype=np.int64)
+                if kind == "miwae":
+                    eps = keyed_normals(keys, seed, cfg.samples * cfg.latent).reshape(
+                        len(x), cfg.samples, cfg.latent).transpose(1, 0, 2)
+                    _, _, p, logw = miwae_loss_grad(nets, x, m, None, cfg, False, eps)
+                    if weighted:
+                        w = np.exp(logw - logw.max(0))
+                        out = (w[..., None] * p).sum(0) / w.sum(0)[:, None]
+                    else:
+                        out = p.mean(0)
+                else:
+                    draws = keyed_normals(keys, seed, x.shape[1] + cfg.noise)
+                    out, _, _ = wgain_generate(nets[0], x, m, None, cfg, col_sd[None], draws)
+                filled = np.where(m > 0, raw, out * span + lo)
+                res = pdf.copy()
+                res[feats] = filled
+                yield res[cols]
+
+        return df.mapInPandas(fill, schema)
+
+
+def _train(df: DataFrame, kind: str, cfg, features, key, seed, shards, max_epochs=None):
+    spark = df.sparkSession
+    ship_package(spark)
+    scaler = fit_minmax(df, features)
+    lo, span = scaler.as_arrays(features)
+    stats = df.agg(*[F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}")
+                     for i, c in enumerate(features)],
+                   *[F.avg(F.col(c).cast("double")).alias(f"a{i}")
+                     for i, c in enumerate(features)]).first()
+    col_sd = np.array([(stats[f"s{i}"] or 0.0) / span[i] for i in range(len(features))])
+    means = np.array([((stats[f"a{i}"] or lo[i]) - lo[i]) / span[i] for i in range(len(features))])
+    rows = df.count()
+    d = len(features)
+    rng0 = np.random.default_rng(seed)
+    nets = miwae_init(rng0, d, cfg) if kind == "miwae" else wgain_init(rng0, d, cfg)
+    if rows == 0:
+        return NeuralModel(kind, list(features), nets, cfg, lo, span, col_sd, means, [], 0)
+    shards = shards or max(1, min(64, rows // 50_000 + 1))
+    data = materialize(df.select(F.col(key).cast("long").alias("_k"),
+                                 *[F.col(c).cast("double").alias(c) for c in features])
+                       .repartition(shards, F.xxhash64("_k")))
+    like = [list(n) for n in nets]
+    history, best, best_nets, stale, stopped = [], np.inf, nets, 0, 0
+    epochs = max_epochs or cfg.epochs
+    for epoch in range(epochs):
+        bc = spark.sparkContext.broadcast((flatten(nets), epoch))
+
+        def run(batches, kind=kind, cfg=cfg, lo=lo, span=span, means=means, like=like):
+            from pyspark import TaskContext
+            vec, ep = bc.value
+            local = unflatten(vec, like)
+            frames = [b for b in batches if len(b)]
+            if not frames:
+                return
+            pdf = pd.concat(frames)
+            part = TaskContext.get().partitionId()
+            rng = np.random.default_rng([seed, ep, part])
+            raw = pdf[features].to_numpy(dtype=np.float64)
+            m = (~np.isnan(raw)).astype(np.float64)
+            x = np.where(m > 0, (raw - lo) / span, 0.0)
+            if kind == "miwae":
+                val = (rng.random(len(x)) < cfg.validation)
+                tr_idx, va_idx = np.flatnonzero(~val), np.flatnonzero(val)
+            else:
+                tr_idx, va_idx = np.arange(len(x)), np.arange(0)
+            opt_a, opt_b = Adam(cfg.lr), Adam(getattr(cfg, "critic_lr", cfg.lr))
+            order = rng.permutation(tr_idx)
+            losses, t = [], 0
+            for s in range(0, len(order), cfg.batch):
+                idx = order[s:s + cfg.batch]
+                t += 1
+                if kind == "miwae":
+                    loss, grads, _, _ = miwae_loss_grad(local, x[idx], m[idx], rng, cfg)
+                    local = [opt_a.step(f"n{j}", local[j], grads[j], t) for j in range(2)]
+                    losses.append(float(loss.mean()))
+                else:
+                    local, lc, lg = wgain_step(local, x[idx], m[idx], means, rng, cfg, opt_a,
+                                               opt_b, t, update_gen=(t % cfg.n_critic == 0))
+                    losses.append(float(lg) if not np.isnan(lg) else float(lc))
+            if kind == "miwae" and len(va_idx):
+                vloss, _, _, _ = miwae_loss_grad(local, x[va_idx], m[va_idx], rng, cfg, False)
+                score, n_score = float(vloss.sum()), len(va_idx)
+            else:
+                score, n_score = float(np.sum(losses)), len(losses)
+            yield pd.DataFrame({"weights": [flatten(local).tolist()], "n": [len(tr_idx)],
+                                "loss": [float(np.sum(losses))], "batches": [len(losses)],
+                                "score": [score], "n_score": [n_score]})
+
+        out = data.drop("_k").mapInPandas(
+            run, "weights array<double>, n long, loss double, batches long, score double, "
+                 "n_score long").collect()
+        total = sum(r["n"] for r in out) or 1
+        avg = sum(np.array(r["weights"]) * r["n"] for r in out) / total
+        nets = unflatten(avg, like)
+        mean_loss = sum(r["loss"] for r in out) / max(1, sum(r["batches"] for r in out))
+        score = sum(r["score"] for r in out) / max(1, sum(r["n_score"] for r in out))
+        history.append((epoch, mean_loss, score))
+        gain = getattr(cfg, "min_gain", 0.0)
+        if score < best - gain:
+            best, best_nets, stale = score, nets, 0
+        else:
+            stale += 1
+        stopped = epoch
+        if stale >= cfg.patience:
+            break
+    return NeuralModel(kind, list(features), best_nets, cfg, lo, span, col_sd, means, history,
+                       stopped)
+
+
+def fit_miwae(df: DataFrame, cfg: MiwaeConfig = MiwaeConfig(), features=NEURAL_FEATURES,
+              key: str = "subject_id", seed: int = presets.MASK_SEED, shards: int | None = None,
+              max_epochs: int | None = None) -> NeuralModel:
+    return _train(df, "miwae", cfg, list(features), key, seed, shards, max_epochs)
+
+
+def fit_wgain(df: DataFrame, cfg: WgainConfig = WgainConfig(), features=NEURAL_FEATURES,
+              key: str = "subject_id", seed: int = presets.MASK_SEED, shards: int | None = None,
+              max_epochs: int | None = None) -> NeuralModel:
+    return _train(df, "wgain", cfg, list(features), key, seed, shards, max_epochs)
+
+
+def loss_history(model: NeuralModel) -> pd.DataFrame:
+    rows = [(int(e), float(l), float(s)) for e, l, s in model.history]
+    best = min(range(len(rows)), key=lambda i: rows[i][2]) if rows else -1
+    return pd.DataFrame({"epoch": [r[0] for r in rows], "mean_loss": [r[1] for r in rows],
+                         "monitor": [r[2] for r in rows],
+                         "best_epoch": [rows[best][0] if rows else None] * len(rows),
+                         "stopped_epoch": [model.stopped_at] * len(rows)})

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.imputers import registry, simple
+from lacuna.imputers import neural, registry, simple, store
 from lacuna.models import classifier
 from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
                               reshape, sampling, scoring)
-from lacuna.plans import downstream
+from lacuna.plans import downstream, experiment, neural_search
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
 from lacuna.streaming import readings as stream_readings
@@ -537,3 +537,56 @@ def refit_best(spark: SparkSession, root: str, folds: int = DEMO_FOLDS) -> DataF
 
 def importance_matrix(spark: SparkSession, root: str) -> DataFrame:
     return downstream.importance_matrix(refit_best(spark, root))
+
+
+# ---- experiment data and stored models -----------------------------------------------------
+
+def prepare_experiment_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return experiment.prepare_experiment_data(spark, root, out or scratch_dir(spark, "experiment"))
+
+
+def model_store(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Fit linear chained equations on tier 2, store, reload and fill with both."""
+    rows = materialize(cleaning.tier(tier_table(spark, root), 2).select(
+        "subject_id", *presets.IMPUTED_COLUMNS))
+    from lacuna.imputers import mice
+    model = mice.fit_mice_linear(rows, max_iter=20)
+    return store.reload_and_compare(spark, model, rows,
+                                    path or scratch_dir(spark, "model") + "/mice_linear")
+
+
+# ---- neural imputers -----------------------------------------------------------------------
+
+# Registered runs cap training rounds; the study trains up to 1,000 with early stopping.
+NEURAL_DEMO_EPOCHS = 20
+
+
+def _neural_query(spark, root, fit, epochs):
+    wide = materialize(scenario_wide(spark, root))
+    model = fit(wide, features=neural.NEURAL_FEATURES, max_epochs=epochs)
+    filled = model.transform(wide)
+    return registry.imputed_long(wide, filled, features=neural.NEURAL_FEATURES)
+
+
+def impute_wgain(spark: SparkSession, root: str, epochs: int = NEURAL_DEMO_EPOCHS) -> DataFrame:
+    return _neural_query(spark, root, neural.fit_wgain, epochs)
+
+
+def impute_miwae(spark: SparkSession, root: str, epochs: int = NEURAL_DEMO_EPOCHS) -> DataFrame:
+    return _neural_query(spark, root, neural.fit_miwae, epochs)
+
+
+def loss_history(spark: SparkSession, root: str, epochs: int = NEURAL_DEMO_EPOCHS) -> DataFrame:
+    """Per-round mean training loss of the autoencoder on tier 2, and its stopping point."""
+    rows = materialize(cleaning.tier(tier_table(spark, root), 2).select(
+        "subject_id", *neural.NEURAL_FEATURES))
+    model = neural.fit_miwae(rows, max_epochs=epochs)
+    hist = neural.loss_history(model)
+    schema = "epoch long, mean_loss double, monitor double, best_epoch long, stopped_epoch long"
+    return spark.createDataFrame(list(hist.itertuples(index=False, name=None)), schema)
+
+
+def tune_neural_imputer(spark: SparkSession, root: str, kind: str = "miwae", trials: int = 2,
+                        epochs: int = 10) -> DataFrame:
+    rows = cleaning.tier(tier_table(spark, root), 2)
+    return neural_search.tune_neural_imputer(rows, kind, trials, epochs)

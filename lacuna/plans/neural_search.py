@@ -1,0 +1,73 @@
+"""Searching the settings of the neural imputers by train-impute-score trials.
+
+Each trial samples settings from the search space with a seeded generator, trains the
+network on a table whose observed cells are partly hidden by a seeded MCAR mask, fills the
+hidden cells and scores them against their true values by normalised MAE (MAE over the IQR
+of the true column). Trials are scored one after another; each is a set of Spark jobs.
+"""
+
+from __future__ import annotations
+
+import random
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lacuna import presets
+from lacuna.imputers import neural
+from lacuna.operators import masking, metrics
+from lacuna.operators.reshape import to_long
+from lacuna.session import materialize
+
+FEATURES = neural.NEURAL_FEATURES
+
+
+def sample_config(kind: str, rnd: random.Random):
+    """One draw from the study's search space (layer widths follow its halving rule)."""
+    if kind == "miwae":
+        widths = [128, 64, 32, 16, 8]
+        layers = rnd.randint(1, 5)
+        return neural.MiwaeConfig(latent=rnd.randint(4, 32), samples=rnd.randint(5, 50),
+                                  hidden=tuple(widths[-layers:]),
+                                  lr=10 ** rnd.uniform(-5, -2), batch=rnd.randint(32, 256))
+    widths = [256, 128, 64, 32, 16, 8]
+    layers = rnd.randint(1, 6)
+    return neural.WgainConfig(noise=rnd.randint(5, 20), hidden=tuple(widths[-layers:][::-1]),
+                              critic_hidden=(64, 32), lr=10 ** rnd.uniform(-4, -0.3),
+                              critic_lr=10 ** rnd.uniform(-5, -2), batch=rnd.randint(8, 512),
+                              n_critic=rnd.randint(1, 5))
+
+
+def held_out_score(model: neural.NeuralModel, masks: DataFrame, wide: DataFrame,
+                   truth_long: DataFrame) -> float | None:
+    filled = model.transform(wide)
+    long = to_long(filled, ["subject_id"], FEATURES, "value").select(
+        F.lit("mcar").alias("mechanism"), F.lit(0.2).alias("level"), F.lit(model.kind).alias("imputer"),
+        F.lit(None).cast("string").alias("param"), "subject_id", "feature", "value")
+    aligned = metrics.align_truth(masks.where(F.col("true_value").isNotNull()), long)
+    runs = long.select(*metrics.RUN).distinct()
+    table = metrics.error_table(aligned, truth_long, runs, FEATURES)
+    row = table.where(F.col("feature").isNull()).first()
+    return row["avg_nmae"] if row else None
+
+
+def tune_neural_imputer(table: DataFrame, kind: str = "miwae", trials: int = 40,
+                        max_epochs: int | None = None, seed: int = presets.MASK_SEED,
+                        key: str = "subject_id") -> DataFrame:
+    spark = table.sparkSession
+    table = materialize(table.select(key, *FEATURES))
+    masks = materialize(masking.mask_suite(table, [("mcar", 0.2)], FEATURES, seed, key))
+    wide = materialize(masking.masked_wide(masks, "mcar", 0.2, FEATURES, key))
+    truth_long = to_long(table, [key], FEATURES)
+    rnd = random.Random(seed)
+    rows = []
+    for trial in range(trials):
+        cfg = sample_config(kind, rnd)
+        fit = neural.fit_miwae if kind == "miwae" else neural.fit_wgain
+        model = fit(wide, cfg, FEATURES, key, seed + trial, max_epochs=max_epochs)
+        score = held_out_score(model, masks, wide, truth_long)
+        rows.append((trial, kind, str(asdict(cfg)), len(model.history), score))
+    return spark.createDataFrame(rows, "trial int, imputer string, settings string, "
+                                       "epochs int, avg_nmae double").orderBy(
+        F.asc_nulls_last("avg_nmae"), "trial")
