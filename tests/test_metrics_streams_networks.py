@@ -1,0 +1,148 @@
+"""Scores, streams and the neural imputers, on rows built here (all made up for the tests)."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from lacuna.imputers import neural
+from lacuna.operators import metrics
+from lacuna.plans import jobs
+from lacuna.sources.sinks import Ledger
+from lacuna.streaming import readings as stream
+
+
+def test_reconstruction_errors(spark):
+    masks = spark.createDataFrame(
+        [("mcar", 0.2, i, "heart_rate", float(i), i > 2) for i in range(1, 6)],
+        "mechanism string, level double, subject_id long, feature string, true_value double, "
+        "observed boolean")
+    imputed = spark.createDataFrame(
+        [("mcar", 0.2, "mean", None, i, "heart_rate", 4.0 if i <= 2 else float(i))
+         for i in range(1, 6)],
+        "mechanism string, level double, imputer string, param string, subject_id long, "
+        "feature string, value double")
+    aligned = metrics.align_truth(masks, imputed)
+    mae = metrics.masked_mae(aligned).first()
+    assert (mae.masked, mae.mae) == (2, 2.5)
+    truth = masks.select("subject_id", "feature", F.col("true_value").alias("value"))
+    n = {r.feature: r.nmae for r in metrics.nmae(metrics.masked_mae(aligned), truth).collect()}
+    assert n["heart_rate"] == pytest.approx(1.25) and n["average"] == pytest.approx(1.25)
+    m = {r.feature: r.nmae for r in metrics.nmae_masked_iqr(aligned).collect()}
+    assert m["heart_rate"] == pytest.approx(5.0)
+
+
+def scores(spark, labels, values):
+    return spark.createDataFrame([("DIED" if y else "SURVIVED", float(s))
+                                  for y, s in zip(labels, values)], "outcome string, s double")
+
+
+def test_auc_ties_count_half_and_curve_area(spark):
+    df = scores(spark, [0, 0, 1, 1], [0.1, 0.4, 0.4, 0.8])
+    assert metrics.roc_auc(df, score="s").first().auc == pytest.approx(0.875)
+    rng = np.random.default_rng(2)
+    y, s = rng.random(300) < 0.3, rng.integers(0, 40, 300)
+    df = scores(spark, y, s)
+    auc = metrics.roc_auc(df, score="s").first().auc
+    pts = sorted((r.fpr, r.tpr) for r in metrics.roc_curve(df, score="s").collect())
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
+    pos, neg = s[y], s[~y]
+    brute = ((pos[:, None] > neg[None]).sum() + 0.5 * (pos[:, None] == neg[None]).sum()) / (
+        len(pos) * len(neg))
+    assert auc == pytest.approx(brute) and area == pytest.approx(brute)
+    flipped = spark.createDataFrame([("SURVIVED" if yy else "DIED", float(v)) for yy, v in zip(y, s)],
+                                    "outcome string, s double")
+    assert metrics.roc_auc(flipped, score="s").first().auc == pytest.approx(1 - brute)
+
+
+def test_fold_metrics_and_confusion(spark):
+    rows = [(0, "DIED", "DIED"), (0, "SURVIVED", "DIED"), (0, "SURVIVED", "SURVIVED"),
+            (1, "DIED", "SURVIVED"), (1, "SURVIVED", "SURVIVED")]
+    df = spark.createDataFrame(rows, "fold int, outcome string, predicted string")
+    out = {r.fold: r for r in metrics.classification_metrics(df).collect()}
+    assert out[0].precision == 0.5 and out[0].recall == 1.0 and out[0].accuracy == pytest.approx(2 / 3)
+    assert out[1].precision is None and out[1].recall == 0.0 and out[1].f1 is None
+    assert out[None].accuracy == pytest.approx((2 / 3 + 0.5) / 2)
+    conf = {(r.true_class, r.predicted_class): (r["count"], r.share)
+            for r in metrics.confusion_matrix(df).collect()}
+    assert conf[("DIED", "DIED")] == (1, 0.5) and conf[("SURVIVED", "DIED")] == (1, pytest.approx(1 / 3))
+
+
+def test_stream_restart_does_not_double_count(spark, sf001, tmp_path):
+    folder = str(tmp_path / "stream")
+    first = jobs.stream_worst_reading(spark, sf001, folder).collect()
+    again = jobs.stream_worst_reading(spark, sf001, folder).collect()
+    assert sorted(first) == sorted(again)
+    batch = jobs.worst_reading(spark, sf001)
+    total = batch.agg(F.sum("readings")).first()[0]
+    assert total <= sum(r.readings for r in first)
+
+
+def test_ledger_append_is_idempotent(spark, sf001, tmp_path):
+    store = Ledger(spark, str(tmp_path / "ledger"))
+    rows = spark.read.parquet(f"{sf001}/trial_scores.parquet")
+    added = store.append(rows)
+    assert store.append(rows) == 0
+    assert store.read().count() == added == rows.distinct().count()
+
+
+def test_gradients_match_finite_differences():
+    rng = np.random.default_rng(1)
+    d = 4
+    cfg = neural.MiwaeConfig(latent=2, samples=3, hidden=(5,))
+    nets = neural.miwae_init(rng, d, cfg)
+    m = (rng.random((6, d)) > 0.3).astype(float)
+    x = rng.random((6, d)) * m
+    eps = rng.standard_normal((3, 6, 2))
+    _, grads, _, _ = neural.miwae_loss_grad(nets, x, m, None, cfg, True, eps)
+
+    def loss(n):
+        return neural.miwae_loss_grad(n, x, m, None, cfg, False, eps)[0].mean()
+
+    for a in range(2):
+        for i, p in enumerate(nets[a]):
+            idx = tuple(np.unravel_index(p.size // 2, p.shape))
+            old = p[idx]
+            p[idx] = old + 1e-6
+            up = loss(nets)
+            p[idx] = old - 1e-6
+            dn = loss(nets)
+            p[idx] = old
+            assert (up - dn) / 2e-6 == pytest.approx(grads[a][i][idx], rel=1e-4, abs=1e-7)
+    crit = neural.mlp_init(rng, [2 * d, 5, 4, 1])
+    u = rng.random((6, 2 * d))
+    _, g = neural.critic_penalty(crit, u, 10.0)
+    for i in (0, 2, 4):
+        p, idx = crit[i], (1, 0)
+        old = p[idx]
+        p[idx] = old + 1e-6
+        up = neural.critic_penalty(crit, u, 10.0)[0]
+        p[idx] = old - 1e-6
+        dn = neural.critic_penalty(crit, u, 10.0)[0]
+        p[idx] = old
+        assert (up - dn) / 2e-6 == pytest.approx(g[i][idx], rel=1e-4, abs=1e-7)
+
+
+def test_networks_beat_the_mean_on_correlated_rows(spark):
+    rng = np.random.default_rng(1)
+    n = 300
+    base = rng.normal(size=(n, 1))
+    x = np.hstack([base + 0.1 * rng.normal(size=(n, 1)) for _ in range(4)]) * 10 + 50
+    miss = rng.random(x.shape) < 0.2
+    xm = np.where(miss, np.nan, x)
+    rows = [(i, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(xm)]
+    df = spark.createDataFrame(rows, "subject_id long, a double, b double, c double, e double")
+    feats = ["a", "b", "c", "e"]
+    mean_err = np.abs(np.nanmean(xm, 0)[None] - x)[miss].mean()
+    for fit, cfg in ((neural.fit_miwae, neural.MiwaeConfig(latent=2, hidden=(16,), lr=1e-2,
+                                                           batch=16)),
+                     (neural.fit_wgain, neural.WgainConfig(hidden=(16,), critic_hidden=(16, 8),
+                                                           lr=1e-2, critic_lr=1e-3, batch=16,
+                                                           n_critic=2))):
+        model = fit(df, cfg, features=feats, shards=2, max_epochs=60)
+        out = model.transform(df).orderBy("subject_id").toPandas()[feats].to_numpy()
+        np.testing.assert_allclose(out[~miss], x[~miss])
+        assert np.abs(out - x)[miss].mean() < mean_err
+        again = model.transform(df.repartition(3)).orderBy("subject_id").toPandas()[feats].to_numpy()
+        np.testing.assert_allclose(again, out)
