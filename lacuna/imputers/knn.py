@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.imputers.simple import fit_fill, fit_minmax
 from lacuna.operators.neighbours import BLOCK_ROWS, nearest_candidates, nan_euclidean_block, top_k
 from lacuna.operators.reshape import to_long, to_wide
 from lacuna.session import materialize
@@ -60,37 +59,71 @@ def _search(recv: pd.DataFrame, don: pd.DataFrame, k: int, names: list[str],
     return pd.concat(out, ignore_index=True)
 
 
+def _scaled(df: DataFrame, features: list[str], groups: list[str]) -> DataFrame:
+    """Adds s<i> (min-max scaled per group) and v<i> (raw) columns for every feature."""
+    aggs = []
+    for i, c in enumerate(features):
+        aggs += [F.min(F.col(c).cast("double")).alias(f"_lo{i}"),
+                 F.max(F.col(c).cast("double")).alias(f"_hi{i}")]
+    if groups:
+        # One row per group: bounded by the number of dataset variants.
+        joined = df.join(F.broadcast(df.groupBy(*groups).agg(*aggs)), groups)
+        bound = {n: F.col(n) for i in range(len(features)) for n in (f"_lo{i}", f"_hi{i}")}
+    else:
+        row = df.agg(*aggs).first()
+        joined = df
+        bound = {n: F.lit(row[n]).cast("double") for n in row.asDict()}
+    cols = []
+    for i, c in enumerate(features):
+        lo, hi = bound[f"_lo{i}"], bound[f"_hi{i}"]
+        span = F.when(hi > lo, hi - lo).otherwise(F.lit(1.0))
+        cols += [((F.col(c).cast("double") - lo) / span).alias(f"s{i}"),
+                 F.col(c).cast("double").alias(f"v{i}")]
+    return joined.select(*[c for c in df.columns if c not in features], *cols)
+
+
 def knn_fills(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_COLUMNS,
-              key: str = "subject_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """(key, feature, fill) for every missing cell that has a comparable donor."""
-    scaler = fit_minmax(df, features)
-    scaled = [scaler.scale_column(c, F.col(c).cast("double")).alias(f"s{i}")
-              for i, c in enumerate(features)]
-    raw = [F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(features)]
+              key: str = "subject_id", block_rows: int = BLOCK_ROWS,
+              groups: list[str] | None = None) -> DataFrame:
+    """(groups, key, feature, fill) for every missing cell that has a comparable donor."""
+    groups = groups or []
+    table = _scaled(df.select(*groups, F.col(key).cast("long").alias(key), *features), features,
+                    groups)
     any_null = F.lit(False)
-    for c in features:
-        any_null = any_null | F.col(c).isNull()
-    receivers = df.where(any_null).select(F.col(key).cast("long").alias(key), *scaled)
-    donors = df.select(F.col(key).cast("long").alias(key), *scaled, *raw)
+    for i in range(len(features)):
+        any_null = any_null | F.col(f"v{i}").isNull()
+    scols = [f"s{i}" for i in range(len(features))]
+    vcols = [f"v{i}" for i in range(len(features))]
+    receivers = table.where(any_null).select(*groups, key, *scols)
+    donors = table.select(*groups, key, *scols, *vcols)
     search = partial(_search, k=k, names=list(features), key=key)
-    cands = nearest_candidates(receivers, donors, key, search, block_rows)
-    return top_k(cands, k).groupBy("rkey", "feature").agg(F.avg("dvalue").alias("fill")).select(
-        F.col("rkey").alias(key), "feature", "fill")
+    cands = nearest_candidates(receivers, donors, key, search, block_rows, groups)
+    return top_k(cands, k, groups).groupBy(*groups, "rkey", "feature").agg(
+        F.avg("dvalue").alias("fill")).select(*groups, F.col("rkey").alias(key), "feature", "fill")
+
+
+def impute_knn_long(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_COLUMNS,
+                    key: str = "subject_id", block_rows: int = BLOCK_ROWS,
+                    groups: list[str] | None = None) -> DataFrame:
+    """(groups, key, feature, value) with every missing cell filled; all groups in one plan."""
+    groups = groups or []
+    df = materialize(df)
+    means = df.groupBy(*groups).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]) \
+        if groups else df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features])
+    mean_long = to_long(means, groups, features, "mean") if groups else means.unpivot(
+        [], features, "feature", "mean")
+    fills = knn_fills(df, k, features, key, block_rows, groups)
+    long = to_long(df, [*groups, key], features).join(fills, [*groups, key, "feature"], "left")
+    long = long.join(F.broadcast(mean_long), [*groups, "feature"], "left")
+    return long.select(*groups, key, "feature",
+                       F.coalesce("value", "fill", "mean").alias("value"))
 
 
 def impute_knn(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_COLUMNS,
                key: str = "subject_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The table with missing cells filled by their k nearest donors (wide, same columns)."""
     df = materialize(df)
-    means = fit_fill(df, "mean", features).values
-    fills = knn_fills(df, k, features, key, block_rows)
-    long = to_long(df, [key], features).join(fills, [key, "feature"], "left")
-    mean_of = F.lit(None).cast("double")
-    for c, m in means.items():
-        if m is not None:
-            mean_of = F.when(F.col("feature") == c, F.lit(m)).otherwise(mean_of)
-    long = long.select(key, "feature", F.coalesce("value", "fill", mean_of).alias("value"))
-    wide = to_wide(long, [key], features)
+    wide = to_wide(impute_knn_long(df, k, features, key, block_rows), [key], features)
     others = [c for c in df.columns if c not in features and c != key]
     out = df.select(key, *others).join(wide, key, "inner")
     return out.select(*df.columns)

@@ -137,79 +137,186 @@ def _round(coefs: np.ndarray, patterns: np.ndarray, moments: np.ndarray,
     return coefs
 
 
-def _round_changes(df: DataFrame, features: list[str], patterns: np.ndarray,
-                   deltas: list[np.ndarray]) -> list[float]:
-    """Largest absolute cell change of each round: max over rows of |delta[p] @ z|."""
-    ship_package(df.sparkSession)
-    index = {int(p): i for i, p in enumerate(patterns)}
-    bc = df.sparkSession.sparkContext.broadcast((index, deltas))
-    nr = len(deltas)
+class _Chain:
+    """The driver-side state of one linear chain, solved from its pattern moments."""
+
+    def __init__(self, features, patterns, moments, max_iter, tol, scale):
+        d = len(features)
+        missing = ((patterns[:, None] >> np.arange(d)[None, :]) & 1).astype(bool)
+        counts = moments[:, d, d]
+        observed = (counts[:, None] * ~missing).sum(axis=0)
+        # A column without any observed value cannot be regressed or filled: it stays null
+        # and the chain runs over the other columns.
+        self.active = [j for j in range(d) if observed[j] > 0]
+        keep = self.active + [d]
+        bits = np.zeros(len(patterns), dtype=np.int64)
+        for new, old in enumerate(self.active):
+            bits |= ((patterns >> old) & 1) << new
+        self.features = [features[j] for j in self.active]
+        self.patterns, self.moments = bits, moments[:, keep][:, :, keep]
+        da = len(self.active)
+        miss_a = missing[:, self.active]
+        obs_a = observed[self.active]
+        means = self.moments[:, :da, da].sum(axis=0) / np.where(obs_a > 0, obs_a, 1)
+        nulls = (counts[:, None] * miss_a).sum(axis=0)
+        self.order = list(np.argsort(nulls, kind="mergesort"))
+        self.coefs = _initial(self.patterns, da, means)
+        self.max_iter, self.threshold, self.done = max_iter, tol * scale, 0
+        self.finished = len(patterns) == 0 or max_iter == 0 or da == 0
+
+    def propose(self, rounds: int):
+        out, prev = [], self.coefs
+        for _ in range(min(rounds, self.max_iter - self.done)):
+            nxt = _round(prev, self.patterns, self.moments, self.order)
+            out.append((nxt, nxt - prev))
+            prev = nxt
+        return out
+
+    def accept(self, proposed, changes):
+        for (coefs, _), change in zip(proposed, changes):
+            self.done += 1
+            self.coefs = coefs
+            if change < self.threshold:
+                self.finished = True
+                return
+        if self.done >= self.max_iter:
+            self.finished = True
+
+    def model(self) -> LinearChainModel:
+        return LinearChainModel(self.features, self.patterns, self.coefs, self.done)
+
+
+def _group_key(row, groups):
+    return tuple(row[g] for g in groups)
+
+
+def _changes_job(data: DataFrame, groups: list[str], features: list[str], plans: dict) -> dict:
+    """Largest absolute change per (group, round): max over rows of |delta[pattern] @ z|.
+
+    ``plans`` maps a group to (active column indices, pattern index, [delta per round]).
+    """
+    ship_package(data.sparkSession)
+    bc = data.sparkSession.sparkContext.broadcast(plans)
+    types = dict(data.dtypes)
+    schema = ", ".join([f"`{g}` {types[g]}" for g in groups] + ["round long", "change double"])
 
     def changes(batches):
-        idx, ds = bc.value
-        best = np.zeros(nr)
+        plan = bc.value
+        rows = []
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=np.float64)
-            miss = np.isnan(x)
-            pat = (miss * (1 << np.arange(len(features)))).sum(axis=1)
-            z = np.hstack([np.where(miss, 0.0, x), np.ones((len(x), 1))])
-            for p in np.unique(pat):
-                if p == 0:
+            parts = pdf.groupby(groups, dropna=False, sort=False) if groups else [((), pdf)]
+            for gkey, part in parts:
+                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
+                if gkey not in plan:
                     continue
-                rows = pat == p
-                for t, dt in enumerate(ds):
-                    ch = np.abs(z[rows] @ dt[idx[int(p)]].T) * miss[rows]
-                    best[t] = max(best[t], ch.max(initial=0.0))
-        yield pd.DataFrame({"round": np.arange(nr), "change": best})
-
-    out = df.select(*[F.col(c).cast("double") for c in features]).mapInPandas(
-        changes, "round long, change double")
-    rows = out.groupBy("round").agg(F.max("change").alias("change")).collect()
-    res = [0.0] * nr
-    for r in rows:
-        res[r["round"]] = r["change"]
+                active, index, deltas = plan[gkey]
+                x = part[[features[j] for j in active]].to_numpy(dtype=np.float64)
+                miss = np.isnan(x)
+                pat = (miss * (1 << np.arange(len(active)))).sum(axis=1)
+                z = np.hstack([np.where(miss, 0.0, x), np.ones((len(x), 1))])
+                best = np.zeros(len(deltas))
+                for p in np.unique(pat):
+                    if p == 0 or int(p) not in index:
+                        continue
+                    sel = pat == p
+                    for t, dt in enumerate(deltas):
+                        ch = np.abs(z[sel] @ dt[index[int(p)]].T) * miss[sel]
+                        best[t] = max(best[t], ch.max(initial=0.0))
+                rows += [(*gkey, t, float(b)) for t, b in enumerate(best)]
+        cols = [*groups, "round", "change"]
+        yield pd.DataFrame(rows, columns=cols) if rows else pd.DataFrame(
+            {c: pd.Series(dtype="float64") for c in cols})
+
+    out = data.mapInPandas(changes, schema).groupBy(*groups, "round").agg(
+        F.max("change").alias("change")).collect()
+    res: dict = {}
+    for r in out:
+        res.setdefault(_group_key(r, groups), {})[r["round"]] = r["change"]
     return res
 
 
+def fit_mice_linear_groups(df: DataFrame, groups: list[str], features: list[str] = presets.IMPUTED_COLUMNS,
+                           max_iter: int = 20, tol: float = 1e-3) -> dict:
+    """One linear chain per group (e.g. dataset variant), all fitted from one moments aggregate."""
+    d = len(features)
+    data = df.select(*groups, *[F.col(c).cast("double").alias(c) for c in features])
+    z = [F.coalesce(F.col(c), F.lit(0.0)) for c in features] + [F.lit(1.0)]
+    aggs = [F.sum(z[i] * z[j]).alias(f"m{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
+    aggs.append(F.max(F.greatest(*[F.abs(c) for c in features])).alias("_scale"))
+    rows = data.groupBy(*groups, pattern_column(features).alias("_p")).agg(*aggs).collect()
+    grouped: dict = {}
+    for r in rows:
+        grouped.setdefault(_group_key(r, groups), []).append(r)
+    chains = {}
+    for gkey, rs in grouped.items():
+        pats = np.array([r["_p"] for r in rs], dtype=np.int64)
+        mom = np.zeros((len(rs), d + 1, d + 1))
+        for p, r in enumerate(rs):
+            for i in range(d + 1):
+                for j in range(i, d + 1):
+                    mom[p, i, j] = mom[p, j, i] = r[f"m{i}_{j}"]
+        scale = max((r["_scale"] or 0.0) for r in rs)
+        chains[gkey] = _Chain(list(features), pats, mom, max_iter, tol, scale)
+    while any(not c.finished for c in chains.values()):
+        live = {g: c for g, c in chains.items() if not c.finished}
+        size = sum(c.coefs.nbytes for c in live.values())
+        per_round = max(1, int(STOP_TEST_BROADCAST_BYTES // max(1, size)))
+        proposed = {g: c.propose(per_round) for g, c in live.items()}
+        plans = {g: (c.active, {int(p): i for i, p in enumerate(c.patterns)},
+                     [dl for _, dl in proposed[g]]) for g, c in live.items()}
+        changes = _changes_job(data, groups, list(features), plans)
+        for g, c in live.items():
+            got = changes.get(g, {})
+            c.accept(proposed[g], [got.get(t, 0.0) for t in range(len(proposed[g]))])
+    return {g: c.model() for g, c in chains.items()}
+
+
 def fit_mice_linear(df: DataFrame, features: list[str] = presets.IMPUTED_COLUMNS,
                     max_iter: int = 20, tol: float = 1e-3) -> LinearChainModel:
-    d = len(features)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in features])
-    patterns, moments = pattern_moments(data, features)
-    if len(patterns) == 0:
-        return LinearChainModel(list(features), patterns, np.zeros((0, d, d + 1)), 0)
-    missing = ((patterns[:, None] >> np.arange(d)[None, :]) & 1).astype(bool)
-    counts = moments[:, d, d]
-    observed = (counts[:, None] * ~missing).sum(axis=0)
-    sums = moments[:, :d, d].sum(axis=0)
-    means = np.divide(sums, observed, out=np.zeros(d), where=observed > 0)
-    if (observed == 0).any():
-        # A column without any observed value cannot be regressed or filled: it stays null
-        # and the chain runs over the other columns.
-        active = [f for f, o in zip(features, observed) if o > 0]
-        return fit_mice_linear(df, active, max_iter, tol)
-    nulls = (counts[:, None] * missing).sum(axis=0)
-    order = list(np.argsort(nulls, kind="mergesort"))
-    limit_row = data.agg(F.greatest(*[F.max(F.abs(c)) for c in features]).alias("m")).first()
-    scale = limit_row["m"] or 0.0
-    threshold = tol * scale
-    coefs = _initial(patterns, d, means)
-    per_round = max(1, int(STOP_TEST_BROADCAST_BYTES // max(1, coefs.nbytes)))
-    done = 0
-    while done < max_iter:
-        batch = []
-        prev = coefs
-        for _ in range(min(per_round, max_iter - done)):
-            nxt = _round(prev, patterns, moments, order)
-            batch.append((nxt, nxt - prev))
-            prev = nxt
-        changes = _round_changes(data, features, patterns, [dl for _, dl in batch])
-        for t, ch in enumerate(changes):
-            done += 1
-            coefs = batch[t][0]
-            if ch < threshold:
-                return LinearChainModel(list(features), patterns, coefs, done)
-    return LinearChainModel(list(features), patterns, coefs, done)
+    models = fit_mice_linear_groups(df, [], features, max_iter, tol)
+    if not models:
+        d = len(features)
+        return LinearChainModel(list(features), np.zeros(0, dtype=np.int64),
+                                np.zeros((0, d, d + 1)), 0)
+    return models[()]
+
+
+def transform_groups(df: DataFrame, groups: list[str], models: dict,
+                     features: list[str] = presets.IMPUTED_COLUMNS) -> DataFrame:
+    """Fill each group's rows with its chain in one pass; columns a chain lacks stay null."""
+    ship_package(df.sparkSession)
+    plan = {g: ([features.index(f) for f in m.features],
+                {int(p): i for i, p in enumerate(m.patterns)}, m.coefs) for g, m in models.items()}
+    bc = df.sparkSession.sparkContext.broadcast(plan)
+    cols = df.columns
+    schema = ", ".join(f"`{c}` double" if c in features else f"`{c}` {t}" for c, t in df.dtypes)
+
+    def fill(batches):
+        p_all = bc.value
+        for pdf in batches:
+            res = pdf.copy()
+            res[features] = pdf[features].astype("float64")
+            parts = pdf.groupby(groups, dropna=False, sort=False) if groups else [((), pdf)]
+            for gkey, part in parts:
+                gkey = gkey if isinstance(gkey, tuple) else (gkey,)
+                if gkey not in p_all:
+                    continue
+                active, index, coefs = p_all[gkey]
+                names = [features[j] for j in active]
+                x = part[names].to_numpy(dtype=np.float64)
+                miss = np.isnan(x)
+                pat = (miss * (1 << np.arange(len(active)))).sum(axis=1)
+                z = np.hstack([np.where(miss, 0.0, x), np.ones((len(x), 1))])
+                out = x.copy()
+                for p in np.unique(pat):
+                    if p == 0 or int(p) not in index:
+                        continue
+                    sel = pat == p
+                    out[sel] = np.where(miss[sel], z[sel] @ coefs[index[int(p)]].T, x[sel])
+                res.loc[part.index, names] = out
+            yield res[cols]
+
+    return df.mapInPandas(fill, schema)
 
 
 def impute_mice_linear(df: DataFrame, features: list[str] = presets.IMPUTED_COLUMNS,
@@ -218,4 +325,5 @@ def impute_mice_linear(df: DataFrame, features: list[str] = presets.IMPUTED_COLU
         return df.select(*[F.col(c).cast("double").alias(c) if c in features else F.col(c)
                            for c in df.columns])
     data = materialize(df)
-    return fit_mice_linear(data, features, max_iter, tol).transform(data)
+    return transform_groups(data, [], fit_mice_linear_groups(data, [], features, max_iter, tol),
+                            features)

@@ -33,36 +33,50 @@ def block_count(rows: int, block_rows: int = BLOCK_ROWS) -> int:
 
 def nearest_candidates(receivers: DataFrame, donors: DataFrame, key: str,
                        search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-                       block_rows: int = BLOCK_ROWS) -> DataFrame:
+                       block_rows: int = BLOCK_ROWS, groups: list[str] | None = None) -> DataFrame:
     """Run ``search(receiver_block, donor_block)`` over all block pairs and union the results.
 
-    ``search`` returns rows of ``CANDIDATE_SCHEMA`` (its own per-block top-k).
+    ``search`` returns rows of ``CANDIDATE_SCHEMA`` (its own per-block top-k). With ``groups``
+    (for example the dataset variant), receivers only meet donors of their own group, and the
+    group columns are carried into the result: all groups run in the same job.
     """
+    groups = groups or []
     ship_package(receivers.sparkSession)
-    r_blocks = block_count(receivers.count(), block_rows)
-    d_blocks = block_count(donors.count(), block_rows)
+    if groups:
+        sizes = receivers.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+        dsizes = donors.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    else:
+        sizes, dsizes = receivers.count(), donors.count()
+    r_blocks, d_blocks = block_count(sizes, block_rows), block_count(dsizes, block_rows)
     rb = F.pmod(F.xxhash64(F.col(key), F.lit("receiver")), F.lit(r_blocks))
     db = F.pmod(F.xxhash64(F.col(key), F.lit("donor")), F.lit(d_blocks))
     rec = receivers.withColumn("_rb", rb).withColumn(
         "_db", F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1))))
     don = donors.withColumn("_db", db).withColumn(
         "_rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))))
+    types = dict(receivers.dtypes)
+    schema = ", ".join([f"`{g}` {types[g]}" for g in groups] + [CANDIDATE_SCHEMA])
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"rkey": pd.Series(dtype="int64"), "feature": pd.Series(dtype=str),
-                                 "dist": pd.Series(dtype="float64"),
-                                 "dkey": pd.Series(dtype="int64"),
-                                 "dvalue": pd.Series(dtype="float64")})
-        return search(left.drop(columns=["_rb", "_db"]), right.drop(columns=["_rb", "_db"]))
-
-    return rec.groupBy("_rb", "_db").cogroup(don.groupBy("_rb", "_db")).applyInPandas(
-        run, CANDIDATE_SCHEMA)
-
-
-def top_k(candidates: DataFrame, k: int) -> DataFrame:
-    """The k nearest candidates per (receiver, feature), ties by the smaller donor key."""
-    w = Window.partitionBy("rkey", "feature").orderBy("dist", "dkey")
+            out = pd.DataFrame({"rkey": pd.Series(dtype="int64"), "feature": pd.Series(dtype=str),
+                                "dist": pd.Series(dtype="float64"),
+                                "dkey": pd.Series(dtype="int64"),
+                                "dvalue": pd.Series(dtype="float64")})
+        else:
+            out = search(left.drop(columns=["_rb", "_db", *groups]),
+                         right.drop(columns=["_rb", "_db", *groups]))
+        for g in reversed(groups):
+            out.insert(0, g, left[g].iloc[0] if not left.empty else None)
+        return out
+
+    return rec.groupBy(*groups, "_rb", "_db").cogroup(
+        don.groupBy(*groups, "_rb", "_db")).applyInPandas(run, schema)
+
+
+def top_k(candidates: DataFrame, k: int, groups: list[str] | None = None) -> DataFrame:
+    """The k nearest candidates per (group, receiver, feature), ties by the smaller donor key."""
+    w = Window.partitionBy(*(groups or []), "rkey", "feature").orderBy("dist", "dkey")
     return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
 
 
