@@ -87,8 +87,10 @@ def knn_fills(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_C
               groups: list[str] | None = None) -> DataFrame:
     """(groups, key, feature, fill) for every missing cell that has a comparable donor."""
     groups = groups or []
-    table = _scaled(df.select(*groups, F.col(key).cast("long").alias(key), *features), features,
-                    groups)
+    # Written once: receivers and donors both read it, and a fresh lineage keeps the two
+    # sides of the block join distinct.
+    table = materialize(_scaled(df.select(*groups, F.col(key).cast("long").alias(key), *features),
+                                features, groups))
     any_null = F.lit(False)
     for i in range(len(features)):
         any_null = any_null | F.col(f"v{i}").isNull()

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.imputers.knn import impute_knn
-from lacuna.imputers.mice import impute_mice_linear
+from lacuna.imputers.knn import impute_knn, impute_knn_long
+from lacuna.imputers.mice import fit_mice_linear_groups, impute_mice_linear, transform_groups
 from lacuna.imputers.simple import impute_mean, impute_median
 from lacuna.imputers.trees import impute_mice_forest, impute_mice_matching
 from lacuna.operators.masking import masked_wide
-from lacuna.operators.reshape import to_long
+from lacuna.operators.reshape import to_long, to_wide
 from lacuna.session import materialize
 
 GROUND_TRUTH = "tier_0"
@@ -76,13 +76,24 @@ def _stat_fill(masks: DataFrame, strategy: str, key: str) -> DataFrame:
                       .alias("value"))
 
 
+SCENARIO = ["mechanism", "level"]
+
+
+def _labelled(long: DataFrame, name: str, param: str | None, key: str) -> DataFrame:
+    return long.select("mechanism", F.col("level").cast("double").alias("level"),
+                       F.lit(name).alias("imputer"), F.lit(param).cast("string").alias("param"),
+                       key, "feature", "value")
+
+
 def impute_scenarios(masks: DataFrame, specs: list[tuple[str, str | None]] = DEFAULT_SPECS,
                      key: str = "subject_id",
                      features: list[str] = presets.IMPUTED_COLUMNS) -> DataFrame:
     """(mechanism, level, imputer, param, key, feature, value) for every cell of every run.
 
-    The mask table and each fitted run are written once to the checkpoint folder, so the
-    union below reads finished runs instead of re-running their fits.
+    The dataset variant is a grouping column: mean and median are one grouped aggregate,
+    k-NN is one blocked search and linear chains one moments aggregate for all variants.
+    Tree chains have no grouped form and run per variant. The mask table and every finished
+    run are written once to the checkpoint folder, so the union reads finished runs.
     """
     masks = materialize(masks)
     parts = []
@@ -91,19 +102,29 @@ def impute_scenarios(masks: DataFrame, specs: list[tuple[str, str | None]] = DEF
             parts.append(_stat_fill(masks, name, key))
     fitted = [(n, p) for n, p in specs if n not in ("mean", "median")]
     if fitted:
-        scenarios = [(r["mechanism"], r["level"]) for r in
-                     masks.select("mechanism", "level").distinct().orderBy("mechanism", "level").collect()]
-        for mech, level in scenarios:
-            wide = masked_wide(masks, mech, level, features, key)
-            if wide.isEmpty():
-                continue
-            for name, param in fitted:
-                filled = impute_table(wide, name, param)
-                long = to_long(filled, [key], features, "value").select(
-                    F.lit(mech).alias("mechanism"), F.lit(level).cast("double").alias("level"),
-                    F.lit(name).alias("imputer"), F.lit(param).cast("string").alias("param"),
-                    key, "feature", "value")
-                parts.append(materialize(long))
+        long = masks.select(*SCENARIO, key, "feature",
+                            F.when(F.col("observed"), F.col("true_value")).alias("value"))
+        wide = materialize(to_wide(long, [*SCENARIO, key], features))
+        for name, param in fitted:
+            if name == "knn":
+                out = impute_knn_long(wide, int(param), features, key, groups=SCENARIO)
+            elif name == "mice_linear":
+                models = fit_mice_linear_groups(wide, SCENARIO, features, int(param))
+                out = to_long(transform_groups(wide, SCENARIO, models, features),
+                              [*SCENARIO, key], features)
+            else:
+                scenarios = [(r["mechanism"], r["level"]) for r in
+                             wide.select(*SCENARIO).distinct().orderBy(*SCENARIO).collect()]
+                out = None
+                for mech, level in scenarios:
+                    one = masked_wide(masks, mech, level, features, key)
+                    filled = to_long(impute_table(one, name, param), [key], features).select(
+                        F.lit(mech).alias("mechanism"), F.lit(level).alias("level"), key,
+                        "feature", "value")
+                    out = filled if out is None else out.unionByName(filled)
+                if out is None:
+                    continue
+            parts.append(materialize(_labelled(out, name, param, key)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
