@@ -122,6 +122,7 @@ def refit_diagnostics(tiers: DataFrame, imputer: str, tier: int, param: str | No
 def refit_best(tiers: DataFrame, trials: DataFrame,
                settings: classifier.BoostedSettings = classifier.BoostedSettings(),
                folds: int = 5) -> DataFrame:
+    tiers = materialize(tiers)
     out = None
     for imputer, tier, param in best_configurations(trials):
         part = materialize(refit_diagnostics(tiers, imputer, tier, param, settings, folds))
@@ -131,12 +132,29 @@ def refit_best(tiers: DataFrame, trials: DataFrame,
     return out
 
 
-def importance_matrix(diagnostics: DataFrame) -> DataFrame:
+def refit_importances(tiers: DataFrame, trials: DataFrame,
+                      settings: classifier.BoostedSettings = classifier.BoostedSettings()
+                      ) -> DataFrame:
+    """(imputer, tier, feature, importance) of a fit on each winning imputed tier."""
+    tiers = materialize(tiers)
+    out = None
+    for imputer, tier, param in best_configurations(trials):
+        data = imputed_tier(tiers, tier, imputer, param)
+        part = materialize(classifier.feature_importance(data, settings).select(
+            F.lit(imputer).alias("imputer"), F.lit(tier).cast("int").alias("tier"), "feature",
+            "importance"))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return tiers.sparkSession.createDataFrame(
+            [], "imputer string, tier int, feature string, importance double")
+    return out
+
+
+def importance_matrix(importances: DataFrame) -> DataFrame:
     """Feature x imputer table of importances per tier (one column per imputer)."""
-    imp = diagnostics.where(F.col("kind") == "importance")
-    imputers = sorted(r["imputer"] for r in imp.select("imputer").distinct().collect())
-    return imp.groupBy("tier", F.col("item").alias("feature")).pivot("imputer", imputers).agg(
-        F.first("y"))
+    imputers = sorted(r["imputer"] for r in importances.select("imputer").distinct().collect())
+    return importances.groupBy("tier", "feature").pivot("imputer", imputers).agg(
+        F.first("importance"))
 
 
 def sweep_results(spark: SparkSession, path: str) -> DataFrame:

@@ -536,7 +536,9 @@ def refit_best(spark: SparkSession, root: str, folds: int = DEMO_FOLDS) -> DataF
 
 
 def importance_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return downstream.importance_matrix(refit_best(spark, root))
+    settings = classifier.BoostedSettings(n_trees=20)
+    return downstream.importance_matrix(downstream.refit_importances(
+        tier_table(spark, root), _ledger(spark, root), settings))
 
 
 # ---- experiment data and stored models -----------------------------------------------------
