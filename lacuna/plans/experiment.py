@@ -27,31 +27,33 @@ def prepare_experiment_data(spark: SparkSession, root: str, out: str,
     t = Tables(spark, root)
     co = cohort.build_cohort(t.patients, t.admissions, t.icustays)
     sinks.write_table(co, f"{out}/cohort")
-    co = spark.read.parquet(f"{out}/cohort")
+    co = sinks.read_written(spark, f"{out}/cohort", co)
     events = readings.cohort_events(t.chartevents, t.measurement_items, co)
     wide = readings.worst_feature_table(events)
     hourly = readings.hourly_panel(events)
     sinks.write_table(wide, f"{out}/wide")
     sinks.write_table(hourly, f"{out}/hourly")
-    wide = spark.read.parquet(f"{out}/wide")
+    wide = sinks.read_written(spark, f"{out}/wide", wide)
+    hourly = sinks.read_written(spark, f"{out}/hourly", hourly)
     clean = cleaning.clean_feature_table(wide)
     sinks.write_table(clean, f"{out}/clean")
-    clean = spark.read.parquet(f"{out}/clean")
+    clean = sinks.read_written(spark, f"{out}/clean", clean)
     sinks.write_table(cleaning.feature_ranges(clean), f"{out}/feature_ranges")
-    sinks.write_variants(cleaning.missingness_tiers(clean), f"{out}/tiers", ["tier"])
-    tiers = spark.read.parquet(f"{out}/tiers")
+    tiers = cleaning.missingness_tiers(clean)
+    sinks.write_variants(tiers, f"{out}/tiers", ["tier"])
+    tiers = sinks.read_written(spark, f"{out}/tiers", tiers)
     truth = cleaning.tier(tiers, 0)
     masks = masking.mask_suite(truth, seed=seed)
     sinks.write_variants(masks, f"{out}/masked", ["mechanism", "level"])
-    masks = spark.read.parquet(f"{out}/masked")
+    masks = sinks.read_written(spark, f"{out}/masked", masks)
 
     feats = presets.FEATURE_COLUMNS
     parts = [
-        spark.read.parquet(f"{out}/cohort").agg(F.count(F.lit(1)).alias("rows")).select(
+        co.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit("cohort").alias("dataset"), "rows", F.lit(0).cast("long").alias("null_cells")),
         wide.agg(F.count(F.lit(1)).alias("rows"), F.sum(_null_cells(wide, feats)).alias("n"))
         .select(F.lit("wide").alias("dataset"), "rows", F.coalesce("n", F.lit(0)).alias("null_cells")),
-        spark.read.parquet(f"{out}/hourly").agg(
+        hourly.agg(
             F.count(F.lit(1)).alias("rows"), F.sum(_null_cells(hourly, feats)).alias("n"))
         .select(F.lit("hourly").alias("dataset"), "rows", F.coalesce("n", F.lit(0)).alias("null_cells")),
     ]
@@ -77,4 +79,4 @@ def prepare_experiment_data(spark: SparkSession, root: str, out: str,
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
     sinks.write_table(manifest.coalesce(1), f"{out}/manifest")
-    return spark.read.parquet(f"{out}/manifest")
+    return sinks.read_written(spark, f"{out}/manifest", manifest)

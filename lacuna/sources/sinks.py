@@ -52,6 +52,15 @@ def write_variants(df: DataFrame, path: str, by: list[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
+def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read back a table written from ``like`` with its schema and column order.
+
+    The schema is given, not inferred, so an empty result (a partitioned write of no rows
+    leaves no data files) reads back as an empty table instead of failing.
+    """
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
 def read_variant(spark: SparkSession, path: str, **where) -> DataFrame:
     """One dataset variant, pruned to its partition folders."""
     df = spark.read.parquet(path)
