@@ -563,8 +563,14 @@ def model_store(spark: SparkSession, root: str, path: str | None = None) -> Data
 NEURAL_DEMO_EPOCHS = 20
 
 
-def _neural_query(spark, root, fit, epochs):
-    wide = materialize(scenario_wide(spark, root))
+def _neural_query(spark, root, fit, epochs, tier: int = 2):
+    """Train on a tier whose missing cells are real (tier 2 by default) and fill them.
+
+    The study ran both networks on the real-missingness tiers as well as on masked copies of
+    the ground truth; the tiers have rows at every scale, the ground truth may not.
+    """
+    wide = materialize(cleaning.tier(tier_table(spark, root), tier).select(
+        "subject_id", *neural.NEURAL_FEATURES))
     model = fit(wide, features=neural.NEURAL_FEATURES, max_epochs=epochs)
     filled = model.transform(wide)
     return registry.imputed_long(wide, filled, features=neural.NEURAL_FEATURES)
