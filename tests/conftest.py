@@ -31,15 +31,31 @@ def sf001() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf001):
+def duck_over(folder: str):
+    """A DuckDB connection with every raw table of ``folder`` as a view under its name."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="session")
+def odd_root() -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_root):
+    return duck_over(odd_root)
+
+
 def normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
