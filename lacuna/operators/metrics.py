@@ -76,7 +76,12 @@ def error_table(aligned: DataFrame, truth_long: DataFrame, runs: DataFrame,
     mae = masked_mae(aligned.where(F.col("feature").isin(scored)), RUN).drop("masked")
     grid = runs.select(*RUN).distinct().select(
         *RUN, F.explode(F.array(*[F.lit(f) for f in scored])).alias("feature"))
-    per = (grid.join(mae, [*RUN, "feature"], "left").join(F.broadcast(iqr), "feature", "left")
+    # Null-safe keys: mean and median runs have no parameter (param is null).
+    g, m = grid.alias("g"), mae.alias("m")
+    keys = [F.col(f"g.{c}").eqNullSafe(F.col(f"m.{c}")) for c in [*RUN, "feature"]]
+    per = (g.join(m, keys, "left").select(*[F.col(f"g.{c}") for c in [*RUN, "feature"]],
+                                          F.col("m.mae"))
+           .join(F.broadcast(iqr), "feature", "left")
            .select(*RUN, "feature", "mae", F.try_divide("mae", "iqr").alias("nmae")))
     avg = per.groupBy(*RUN).agg(F.avg("nmae").alias("avg_nmae")).select(
         *RUN, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("mae"),
