@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from lacuna import presets
 from lacuna.imputers import registry
@@ -68,3 +69,11 @@ def test_mean_and_median_sweep_matches_brute_force(spark):
             assert abs(got - expected) < 1e-9, (r, expected)
             if feature is not None:
                 assert abs(r.nmae * iqr[feature] - r.mae) < 1e-9
+
+
+def test_imputing_the_ground_truth_or_an_unknown_imputer_fails(spark):
+    truth = made_up_truth(spark)
+    with pytest.raises(ValueError):
+        registry.impute_table(truth, "mean", dataset=registry.GROUND_TRUTH)
+    with pytest.raises(ValueError):
+        registry.impute_table(truth, "no_such_imputer")
