@@ -1,0 +1,44 @@
+"""Neural-imputer search and loss history on made-up correlated rows of the 13 measurements."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+
+from lacuna.imputers import neural
+from lacuna.plans import neural_search
+
+
+@pytest.fixture(scope="module")
+def correlated(spark):
+    # Made-up rows: 13 noisy copies of one latent value, about 5% of cells missing.
+    rng = np.random.default_rng(3)
+    n, d = 80, len(neural.NEURAL_FEATURES)
+    base = rng.normal(size=(n, 1))
+    x = (base + 0.2 * rng.normal(size=(n, d))) * 10 + 100
+    xm = np.where(rng.random(x.shape) < 0.05, np.nan, x)
+    rows = [(i + 1, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(xm)]
+    schema = "subject_id long, " + ", ".join(f"{c} double" for c in neural.NEURAL_FEATURES)
+    return spark.createDataFrame(rows, schema)
+
+
+def test_search_scores_every_trial_and_ranks_by_error(correlated):
+    out = neural_search.tune_neural_imputer(correlated, "miwae", trials=2, max_epochs=3).collect()
+    assert sorted(r.trial for r in out) == [0, 1]
+    scores = [r.avg_nmae for r in out]
+    assert all(s is not None and math.isfinite(s) and s >= 0 for s in scores)
+    assert scores == sorted(scores)
+    assert all(1 <= r.epochs <= 3 for r in out)
+
+
+def test_loss_history_has_one_row_per_round_and_a_best_round(correlated):
+    model = neural.fit_miwae(correlated, max_epochs=4)
+    hist = neural.loss_history(model)
+    assert len(hist) == len(model.history) and 1 <= len(hist) <= 4
+    assert list(hist["epoch"]) == sorted(hist["epoch"])
+    assert np.isfinite(hist["mean_loss"]).all()
+    best = hist["best_epoch"].iloc[0]
+    assert best in set(hist["epoch"])
+    assert hist.loc[hist["epoch"] == best, "monitor"].iloc[0] == hist["monitor"].min()
