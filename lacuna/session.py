@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JError
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every lacuna job relies on: UTC so clock-hour truncation is stable, AQE so joins
 # and shuffles are re-planned at run time, and skew handling for hot subjects or items.
@@ -57,13 +61,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint root for intermediate tables of one run."""
-    root = ensure_checkpoint_dir(spark)
-    if "://" in root and not root.startswith("file:"):
-        return f"{root.rstrip('/')}/{name}-{os.getpid()}-{id(object())}"
-    local_root = root[5:] if root.startswith("file:") else root
-    os.makedirs(local_root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local_root)
+    """The path of a new folder under the checkpoint root, for tables of one run.
+
+    Spark's writers create it, so the root may be in any store that the cluster shares.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 _SHIPPED: set[int] = set()
@@ -97,11 +99,22 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(id(sc))
 
 
-def materialize(df):
-    """Write ``df`` once to the checkpoint folder and read it back with short lineage.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
-    Used where a derived table is read by several jobs (statistics, then a transform), so the
-    raw tables are not re-scanned, and a lost executor recovers from the written copy.
+    Used where a derived table is read by several jobs, so the raw tables are not scanned
+    again, later reads skip unused columns, and a lost executor recovers from the written
+    copy. The folder is removed when the program ends.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    atexit.register(_remove, target, target.getFileSystem(spark._jsc.hadoopConfiguration()))
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(path, filesystem) -> None:
+    """Delete a folder that ``materialize`` wrote, if its store can still be reached."""
+    with contextlib.suppress(Py4JError, OSError):
+        filesystem.delete(path, True)
