@@ -39,17 +39,19 @@ def propagate(bundles: DataFrame, quotas: list[int]) -> DataFrame:
     full: set[int] = set()
     while True:
         load = {r["shard"]: r["n"] for r in bundles.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        room = [0 if k in full else max(0, q - load.get(k, 0)) for k, q in enumerate(quotas)]
         here = F.struct(F.sum("n").over(Window.partitionBy("group", "shard")).alias("members"),
                         (-F.col("shard")).alias("shard"))
         ranked = bundles.repartition("group").withColumn("here", here).withColumn(
-            "best", F.max(F.when(pick(F.col("shard"), room) > 0, F.col("here"))).over(Window.partitionBy("group")))
+            "best", F.max(F.when(~F.col("shard").isin(full), F.col("here"))).over(Window.partitionBy("group")))
         wishes = ranked.withColumn("goal", F.when(F.col("best") > F.col("here"), -F.col("best.shard"))).withColumn(
             "bucket", F.pmod(F.xxhash64("group", "bundle"), F.lit(BUCKETS)))
         wishes = materialize(wishes.drop("here", "best"), "wishes")
         wanted = wishes.where("goal is not null").groupBy("goal").agg(F.sum("n").alias("n")).collect()
         if not wanted:
             return bundles
+        leaving = {r["shard"]: r["n"] for r in wishes.where("goal is not null").groupBy("shard").agg(
+            F.sum("n").alias("n")).collect()}
+        room = [max(0, q - load.get(k, 0) + leaving.get(k, 0)) for k, q in enumerate(quotas)]
         # A shard that cannot take all who wish to join is full once it has taken what fits.
         full |= {r["goal"] for r in wanted if r["n"] > room[r["goal"]]}
         queue = Window.partitionBy("goal").orderBy("bucket")
