@@ -21,9 +21,16 @@ def parse_number(value: Column) -> Column:
     return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Elapsed seconds from ``start`` to ``end`` as a double, whatever the session's time zone."""
+    past = end.cast("timestamp_ntz") - start.cast("timestamp_ntz")
+    part = {unit: F.date_part(F.lit(unit), past).cast("double") for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    return part["DAY"] * 86400 + part["HOUR"] * 3600 + part["MINUTE"] * 60 + part["SECOND"]
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Elapsed hours from ``start`` to ``end`` as a double (microsecond precision)."""
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(3600.0 * 1e6)
+    return seconds_between(start, end) / 3600
 
 
 def hour_offset(start: Column, end: Column) -> Column:
@@ -33,7 +40,9 @@ def hour_offset(start: Column, end: Column) -> Column:
 
 def hour_floor(ts: Column) -> Column:
     """Timestamp truncated to its clock hour, keeping the type without a zone."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    ts = ts.cast("timestamp_ntz")
+    past = F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
+    return ts - past
 
 
 def within(value: Column, low: float, high: float) -> Column:

@@ -187,7 +187,10 @@ def density_histogram(series: DataFrame, bins: int = 10) -> DataFrame:
     rng = rng.select("feature", "series", "n", lo.alias("lo"), hi.alias("hi"))
     # One row per (feature, series) pair: bounded by the number of features and series.
     width = (F.col("hi") - F.col("lo")) / bins
-    b = F.floor((F.col("value") - F.col("lo")) / width).cast("int")
+    near = F.floor((F.col("value") - F.col("lo")) / width).cast("int")
+    # The quotient may round across an edge, so values are compared with the edges returned.
+    b = (near - (F.col("value") < F.col("lo") + near * width).cast("int")
+         + (F.col("value") >= F.col("lo") + (near + 1) * width).cast("int"))
     binned = vals.join(F.broadcast(rng), ["feature", "series"]).select(
         "feature", "series", F.least(F.greatest(b, F.lit(0)), F.lit(bins - 1)).alias("bin"))
     counts = binned.groupBy("feature", "series", "bin").agg(F.count(F.lit(1)).alias("count"))

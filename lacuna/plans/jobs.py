@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.imputers import neural, registry, simple, store
+from lacuna.imputers import registry, simple, store
 from lacuna.models import classifier
 from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
                               reshape, sampling, scoring)
-from lacuna.plans import downstream, experiment, neural_search
+from lacuna.plans import downstream, experiment
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
 from lacuna.streaming import readings as stream_readings
@@ -353,6 +353,16 @@ def density_histogram(spark: SparkSession, root: str) -> DataFrame:
                                        .unionByName(imputed.select("feature", "series", "value")))
 
 
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Tiers 2, 5 and 10 split into training and test rows, a fifth of each outcome held out."""
+    tiers, parts = materialize(tier_table(spark, root)), []
+    for n in (2, 5, 10):
+        split = sampling.stratified_split(cleaning.tier(tiers, n))
+        parts.append(split.select(F.lit(n).alias("tier"), "subject_id", "outcome",
+                                  (F.col("split") == "test").alias("held_out")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 # ---- classifier scores on one feature ------------------------------------------------------
 
 SCORE_FEATURE = "heart_rate"
@@ -360,8 +370,7 @@ SCORE_THRESHOLD = 110.0
 
 
 def scored_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    rows = clean_table(spark, root).where(F.col(SCORE_FEATURE).isNotNull())
-    rows = sampling.stratified_folds(rows, k)
+    rows = sampling.stratified_folds(clean_table(spark, root), k).where(F.col(SCORE_FEATURE).isNotNull())
     return rows.withColumn("predicted", F.when(F.col(SCORE_FEATURE) >= SCORE_THRESHOLD, "DIED")
                            .otherwise("SURVIVED"))
 
@@ -462,7 +471,7 @@ def severity_table(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_job(spark: SparkSession, root: str, build, keys, folder: str | None = None):
     out = folder or scratch_dir(spark, "stream")
-    events = stream_readings.event_stream(spark, root, glob="chartevents.parquet")
+    events = stream_readings.event_stream(spark, f"{root}/chartevents.parque[t]")  # a file or a folder
     query = stream_readings.run_to_table(build(events, Tables(spark, root).measurement_items),
                                          f"{out}/state", f"{out}/checkpoint")
     query.awaitTermination()
@@ -555,46 +564,3 @@ def model_store(spark: SparkSession, root: str, path: str | None = None) -> Data
     model = mice.fit_mice_linear(rows, max_iter=20)
     return store.reload_and_compare(spark, model, rows,
                                     path or scratch_dir(spark, "model") + "/mice_linear")
-
-
-# ---- neural imputers -----------------------------------------------------------------------
-
-# Registered runs cap training rounds; the study trains up to 1,000 with early stopping.
-NEURAL_DEMO_EPOCHS = 20
-
-
-def _neural_query(spark, root, fit, epochs, tier: int = 2):
-    """Train on a tier whose missing cells are real (tier 2 by default) and fill them.
-
-    The study ran both networks on the real-missingness tiers as well as on masked copies of
-    the ground truth; the tiers have rows at every scale, the ground truth may not.
-    """
-    wide = materialize(cleaning.tier(tier_table(spark, root), tier).select(
-        "subject_id", *neural.NEURAL_FEATURES))
-    model = fit(wide, features=neural.NEURAL_FEATURES, max_epochs=epochs)
-    filled = model.transform(wide)
-    return registry.imputed_long(wide, filled, features=neural.NEURAL_FEATURES)
-
-
-def impute_wgain(spark: SparkSession, root: str, epochs: int = NEURAL_DEMO_EPOCHS) -> DataFrame:
-    return _neural_query(spark, root, neural.fit_wgain, epochs)
-
-
-def impute_miwae(spark: SparkSession, root: str, epochs: int = NEURAL_DEMO_EPOCHS) -> DataFrame:
-    return _neural_query(spark, root, neural.fit_miwae, epochs)
-
-
-def loss_history(spark: SparkSession, root: str, epochs: int = NEURAL_DEMO_EPOCHS) -> DataFrame:
-    """Per-round mean training loss of the autoencoder on tier 2, and its stopping point."""
-    rows = materialize(cleaning.tier(tier_table(spark, root), 2).select(
-        "subject_id", *neural.NEURAL_FEATURES))
-    model = neural.fit_miwae(rows, max_epochs=epochs)
-    hist = neural.loss_history(model)
-    schema = "epoch long, mean_loss double, monitor double, best_epoch long, stopped_epoch long"
-    return spark.createDataFrame(list(hist.itertuples(index=False, name=None)), schema)
-
-
-def tune_neural_imputer(spark: SparkSession, root: str, kind: str = "miwae", trials: int = 2,
-                        epochs: int = 10) -> DataFrame:
-    rows = cleaning.tier(tier_table(spark, root), 2)
-    return neural_search.tune_neural_imputer(rows, kind, trials, epochs)

@@ -15,16 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lacuna.functions.values import parse_number
+from lacuna.functions.values import parse_number, seconds_between
 from lacuna.operators.joins import bounded_broadcast
 from lacuna.sources.tables import SCHEMAS
 
 
-def event_stream(spark: SparkSession, folder: str, glob: str | None = None,
+def event_stream(spark: SparkSession, folder: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Chart events as a stream of files: a folder of part files, or a pattern of paths."""
     reader = spark.readStream.schema(SCHEMAS["chartevents"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -44,13 +43,17 @@ def worst_reading_stream(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def hourly_mean_stream(events: DataFrame, items: DataFrame,
                        watermark: str | None = None) -> DataFrame:
-    ev = parsed_stream(events, items).withColumn("_t", F.col("charttime").cast("timestamp"))
+    # Clock hours have no zone: charted times count from an epoch without one.
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    ev = parsed_stream(events, items).withColumn(
+        "_t", F.timestamp_seconds(seconds_between(epoch, F.col("charttime"))))
     if watermark:
         ev = ev.withWatermark("_t", watermark)
     agg = ev.groupBy("subject_id", "measurement", F.window("_t", "1 hour").alias("w")).agg(
         F.avg("value_number").alias("mean_value"), F.count(F.lit(1)).alias("readings"))
     return agg.select("subject_id", "measurement",
-                      F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                      F.timestamp_add("HOUR", (F.unix_seconds("w.start") / 3600).cast("int"), epoch)
+                      .alias("window_start"),
                       "mean_value", "readings")
 
 

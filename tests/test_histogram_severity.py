@@ -52,3 +52,11 @@ def test_severity_table_hand_worked(spark):
     assert got[1] == want1
     assert got[2] == dict(want1, subject_id=2, outcome="SURVIVED", heart_rate=None, fio2=1,
                           anchor_age=6)
+
+
+def test_histogram_counts_a_value_on_an_edge_in_the_bin_it_opens(spark):
+    rows = [("x", "s", v) for v in (0.0, 3.9, 6.5)]
+    got = profiling.density_histogram(spark.createDataFrame(rows, "feature string, series string, value double"))
+    for r in got.collect():
+        inside = sum(r["edge_low"] <= v < r["edge_high"] or r["bin"] == 9 and v == 6.5 for _, _, v in rows)
+        assert r["count"] == inside

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lacuna import presets
+from lacuna.plans import jobs
 from lacuna.operators import masking, ranking, sampling
 
 
@@ -90,3 +91,10 @@ def test_shuffle_positions(spark):
     again = sampling.seeded_shuffle(df.repartition(3))
     assert sorted(r.position for r in pos.collect()) == list(range(25))
     assert sorted(pos.collect()) == sorted(again.select(*pos.columns).collect())
+
+
+def test_holdout_takes_a_fifth_of_each_class(spark, sf001):
+    rows = jobs.holdout_split(spark, sf001).toPandas()
+    for _, group in rows.groupby(["tier", "outcome"]):
+        assert group["held_out"].sum() == len(group) // 5
+    assert not rows.duplicated(["tier", "subject_id"]).any() and len(rows)

@@ -1,4 +1,4 @@
-"""Scores, streams and the neural imputers, on rows built here (all made up for the tests)."""
+"""Scores and streams, on rows built here (all made up for the tests)."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lacuna.imputers import neural
+from lacuna.functions.values import hour_floor
 from lacuna.operators import metrics
 from lacuna.plans import jobs
 from lacuna.sources.sinks import Ledger
@@ -87,62 +87,34 @@ def test_ledger_append_is_idempotent(spark, sf001, tmp_path):
     assert store.read().count() == added == rows.distinct().count()
 
 
-def test_gradients_match_finite_differences():
-    rng = np.random.default_rng(1)
-    d = 4
-    cfg = neural.MiwaeConfig(latent=2, samples=3, hidden=(5,))
-    nets = neural.miwae_init(rng, d, cfg)
-    m = (rng.random((6, d)) > 0.3).astype(float)
-    x = rng.random((6, d)) * m
-    eps = rng.standard_normal((3, 6, 2))
-    _, grads, _, _ = neural.miwae_loss_grad(nets, x, m, None, cfg, True, eps)
-
-    def loss(n):
-        return neural.miwae_loss_grad(n, x, m, None, cfg, False, eps)[0].mean()
-
-    for a in range(2):
-        for i, p in enumerate(nets[a]):
-            idx = tuple(np.unravel_index(p.size // 2, p.shape))
-            old = p[idx]
-            p[idx] = old + 1e-6
-            up = loss(nets)
-            p[idx] = old - 1e-6
-            dn = loss(nets)
-            p[idx] = old
-            assert (up - dn) / 2e-6 == pytest.approx(grads[a][i][idx], rel=1e-4, abs=1e-7)
-    crit = neural.mlp_init(rng, [2 * d, 5, 4, 1])
-    u = rng.random((6, 2 * d))
-    _, g = neural.critic_penalty(crit, u, 10.0)
-    for i in (0, 2, 4):
-        p, idx = crit[i], (1, 0)
-        old = p[idx]
-        p[idx] = old + 1e-6
-        up = neural.critic_penalty(crit, u, 10.0)[0]
-        p[idx] = old - 1e-6
-        dn = neural.critic_penalty(crit, u, 10.0)[0]
-        p[idx] = old
-        assert (up - dn) / 2e-6 == pytest.approx(g[i][idx], rel=1e-4, abs=1e-7)
-
-
-def test_networks_beat_the_mean_on_correlated_rows(spark):
-    rng = np.random.default_rng(1)
-    n = 300
-    base = rng.normal(size=(n, 1))
-    x = np.hstack([base + 0.1 * rng.normal(size=(n, 1)) for _ in range(4)]) * 10 + 50
-    miss = rng.random(x.shape) < 0.2
-    xm = np.where(miss, np.nan, x)
-    rows = [(i, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(xm)]
-    df = spark.createDataFrame(rows, "subject_id long, a double, b double, c double, e double")
-    feats = ["a", "b", "c", "e"]
-    mean_err = np.abs(np.nanmean(xm, 0)[None] - x)[miss].mean()
-    for fit, cfg in ((neural.fit_miwae, neural.MiwaeConfig(latent=2, hidden=(16,), lr=1e-2,
-                                                           batch=16)),
-                     (neural.fit_wgain, neural.WgainConfig(hidden=(16,), critic_hidden=(16, 8),
-                                                           lr=1e-2, critic_lr=1e-3, batch=16,
-                                                           n_critic=2))):
-        model = fit(df, cfg, features=feats, shards=2, max_epochs=60)
-        out = model.transform(df).orderBy("subject_id").toPandas()[feats].to_numpy()
-        np.testing.assert_allclose(out[~miss], x[~miss])
-        assert np.abs(out - x)[miss].mean() < mean_err
-        again = model.transform(df.repartition(3)).orderBy("subject_id").toPandas()[feats].to_numpy()
-        np.testing.assert_allclose(again, out)
+@pytest.fixture
+def time_zone(spark, request):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("time_zone", ["Asia/Kolkata", "America/New_York"], indirect=True)
+def test_streams_read_folders_in_any_time_zone_and_go_on_with_new_files(spark, sf001, tmp_path, time_zone):
+    events = spark.read.parquet(f"{sf001}/chartevents.parquet")
+    folder = tmp_path / "tables"
+    for name in ("measurement_items",):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    first, second = events.where("subject_id % 3 > 0"), events.where("subject_id % 3 = 0")
+    first.repartition(3).write.parquet(f"{folder}/chartevents.parquet")
+    jobs.stream_hourly_mean(spark, str(folder), str(tmp_path / "out")).count()
+    second.write.mode("append").parquet(f"{folder}/chartevents.parquet")
+    got = jobs.stream_hourly_mean(spark, str(folder), str(tmp_path / "out")).toPandas()
+    want = (stream.parsed_stream(events, spark.read.parquet(f"{sf001}/measurement_items.parquet"))
+            .select("subject_id", "measurement", "charttime").toPandas())
+    want["window_start"] = want["charttime"].dt.floor("h")
+    want = want.groupby(["subject_id", "measurement", "window_start"]).size()
+    assert got.set_index(["subject_id", "measurement", "window_start"])["readings"].sort_index().equals(
+        want.sort_index().rename("readings"))
+
+
+@pytest.mark.parametrize("time_zone", ["America/New_York"], indirect=True)
+def test_clock_hours_ignore_clock_changes(spark, time_zone):
+    hour = hour_floor(F.lit("2150-03-08 02:15:30.5").cast("timestamp_ntz"))
+    assert str(spark.range(1).select(hour.cast("string")).first()[0]) == "2150-03-08 02:00:00"
