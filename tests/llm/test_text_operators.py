@@ -1,4 +1,7 @@
-"""The text operators against brute force, exact round trips and odd rows."""
+"""The text operators against brute force, exact round trips and odd rows.
+
+All texts are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -17,6 +20,26 @@ VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
+SENTENCES = ["the cat sat on the mat and looked at the rain", "a boat went down the long river to the sea",
+             "we made bread with salt, flour and warm water", "she read the letter twice before she left town"]
+
+
+@pytest.fixture(scope="session")
+def odd_docs(spark):
+    """Documents with copies, near copies, nulls, empty and long texts, and extra columns."""
+    body = "\n".join(SENTENCES)
+    long = " ".join(f"word{k % 977} thing{k % 31}" for k in range(8000))
+    rows = [(1, body), (2, body.upper()), (3, body + "\none more line here"), (4, None), (5, ""), (6, "  \n\t"),
+            (7, long), (8, "é€ 🙂 naïve"), (9, "x"), (10, "x"), (11, long + " end"), (12, "A" * 300)]
+    return spark.createDataFrame([(i, t, "en", i * 1.5, "s") for i, t in rows],
+                                 "doc_id long, text string, lang string, size double, shard string")
+
+
+@pytest.fixture(scope="session")
+def texts(odd_docs):
+    return {r["doc_id"]: r["text"] for r in odd_docs.collect()}
+
+
 def lower(text):
     return (text or "").encode().lower().decode()
 
