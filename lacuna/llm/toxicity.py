@@ -132,11 +132,11 @@ class Tagger:
 
     def calibrate(self, expected: np.ndarray, toxic: np.ndarray) -> None:
         """Fit the score's logistic curve over the expected number of toxic words."""
-        x = np.stack([np.ones(len(expected)), np.log1p(expected)])
+        x, ridge, self.scale = np.stack([np.ones(len(expected)), np.log1p(expected)]), 0.1, np.zeros(2)
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(self.scale @ x, -30, 30)))
-            curve = (x * (p * (1 - p))) @ x.T + 1e-2 * np.eye(2)
-            self.scale = self.scale + np.linalg.solve(curve, x @ (toxic - p) - 1e-2 * self.scale)
+            curve = (x * (p * (1 - p))) @ x.T + ridge * np.eye(2)
+            self.scale = self.scale + np.linalg.solve(curve, x @ (toxic - p) - ridge * self.scale)
 
     def score(self, expected: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-(self.scale[0] + self.scale[1] * np.log1p(expected))))
