@@ -208,7 +208,9 @@ def test_every_speaker_gets_a_view(spark):
     assert [ann["text"][s["start"]:s["end"]] for s in ann["learned"]] == ["Hi<|im_end|>"]
 
 
-def test_repeated_lines_equal_all_pairs(spark, odd_docs, texts):
+@pytest.mark.parametrize("frequent", [repeated_lines.FREQUENT, 2])
+def test_repeated_lines_equal_all_pairs(spark, odd_docs, texts, monkeypatch, frequent):
+    monkeypatch.setattr(repeated_lines, "FREQUENT", frequent)
     random.seed(3)
     words = [f"v{k}" for k in range(60)]
     made = dict(texts)
