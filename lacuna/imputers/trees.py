@@ -4,9 +4,10 @@ Every round visits the columns from fewest to most nulls. A forest is fitted on
 where the column is observed (all other columns as inputs, current values) and predicts the
 missing cells. With matching, a missing cell instead copies the real value of one of the
 ``candidates`` observed rows whose predictions are closest to its own, picked by a keyed
-draw; ``datasets`` chains with different seeds are averaged per cell. The current table is
-checkpointed every round (reliable checkpoint in ``spark.checkpoint.dir``) so lineage stays
-short and a lost executor recomputes at most one round.
+draw; ``datasets`` chains with different seeds are averaged per cell. A column without
+observed values stays null and is no input to the others. The table is written to the shared
+scratch folder after every column, so no forest repeats the predictions before it and a lost
+executor recomputes at most one column.
 """
 
 from __future__ import annotations
@@ -22,15 +23,15 @@ from lacuna import presets
 from lacuna.functions.values import keyed_draw
 from lacuna.imputers.simple import fit_fill
 from lacuna.operators.neighbours import nearest_candidates, top_k
-from lacuna.session import ensure_checkpoint_dir, materialize
+from lacuna.session import materialize
 
 
-def _order(df: DataFrame, features: list[str]) -> list[str]:
-    """Columns to fill, fewest nulls first; all-null columns cannot be fitted and stay null."""
+def _order(df: DataFrame, features: list[str]) -> tuple[list[str], list[str]]:
+    """Columns with an observed value, and those of them to fill, fewest nulls first."""
     row = df.agg(F.count(F.lit(1)).alias("_n"),
                  *[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
-    return [c for c in sorted(features, key=lambda c: (row[c], features.index(c)))
-            if 0 < row[c] < row["_n"]]
+    observed = [c for c in features if row[c] < row["_n"]]
+    return observed, [c for c in sorted(observed, key=lambda c: (row[c], features.index(c))) if row[c]]
 
 
 def _match_search(recv: pd.DataFrame, don: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -47,20 +48,19 @@ def _match_search(recv: pd.DataFrame, don: pd.DataFrame, k: int) -> pd.DataFrame
 
 def _chain(df: DataFrame, features: list[str], key: str, max_iter: int, tol: float,
            n_trees: int, seed: int, matching: bool, candidates: int) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     base = materialize(df.select(key, *[F.col(c).cast("double").alias(c) for c in features]))
-    order = _order(base, features)
+    observed, order = _order(base, features)
     miss = {c: f"_m_{i}" for i, c in enumerate(features)}
     current = fit_fill(base, "mean", features).transform(
         base.select(key, *features, *[F.col(c).isNull().alias(miss[c]) for c in features]))
-    if not order:
+    if not order or len(observed) == 1:
         return current.select(key, *features)
     scale = base.agg(F.greatest(*[F.max(F.abs(c)) for c in features]).alias("m")).first()["m"] or 0.0
-    current = current.checkpoint()
+    current = materialize(current)
     for rnd in range(max_iter):
         prev = current
         for c in order:
-            others = [o for o in features if o != c]
+            others = [o for o in observed if o != c]
             assembled = VectorAssembler(inputCols=others, outputCol="_x").transform(current)
             model = RandomForestRegressor(featuresCol="_x", labelCol=c, numTrees=n_trees,
                                           seed=seed + rnd).fit(assembled.where(~F.col(miss[c])))
@@ -81,9 +81,8 @@ def _chain(df: DataFrame, features: list[str], key: str, max_iter: int, tol: flo
                 fill = F.coalesce(F.col("_fill"), F.col(c))
             else:
                 fill = F.col("prediction")
-            current = pred.withColumn(c, F.when(F.col(miss[c]), fill).otherwise(F.col(c))).select(
-                key, *features, *miss.values())
-        current = current.checkpoint()
+            current = materialize(pred.withColumn(c, F.when(F.col(miss[c]), fill).otherwise(F.col(c))).select(
+                key, *features, *miss.values()))
         delta = current.alias("a").join(prev.alias("b"), key).agg(
             F.greatest(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))) for c in order]).alias("d")
         ).first()["d"] or 0.0

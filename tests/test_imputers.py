@@ -128,6 +128,19 @@ def test_forest_and_matching_laws(spark):
         assert set(np.round(match[np.isnan(x[:, j]), j], 9)) <= observed
 
 
+def test_tree_chains_leave_empty_columns_null(spark):
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(20, 3))
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[:, 1] = np.nan
+    df, cols = frame(spark, x)
+    for out in (trees.impute_mice_forest(df, cols, max_iter=2, n_trees=3),
+                trees.impute_mice_matching(df, cols, max_iter=2, datasets=1, n_trees=3)):
+        v = values(out, cols)
+        assert np.isnan(v[:, 1]).all() and not np.isnan(v[:, [0, 2]]).any()
+        np.testing.assert_allclose(v[~np.isnan(x)], x[~np.isnan(x)])
+
+
 def test_stored_model_fills_identically(spark, tmp_path):
     rng = np.random.default_rng(13)
     x = rng.normal(size=(20, 3))
