@@ -88,17 +88,22 @@ def _normalised(text: str | None) -> bytes:
     return (text or "").encode().lower()
 
 
-def digest_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key, digest, size`` of every row's normalised text, and a number of its own, ``row``."""
+def digest_rows(docs: DataFrame, key: str, text: str, row: str | None = None) -> DataFrame:
+    """``key, digest, size`` of every row's normalised text, and its number, ``row``.
+
+    The column ``row`` may hold the numbers; otherwise they are made here.
+    """
     def one(batch: pa.RecordBatch) -> pa.RecordBatch:
         contents = [_normalised(t) for t in batch.column(1).to_pylist()]
         return pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([hashlib.sha256(c).digest() for c in contents], pa.binary()),
-             pa.array([len(c) for c in contents], pa.int64())], names=[key, "digest", "size"])
+             pa.array([len(c) for c in contents], pa.int64()), *batch.columns[2:]],
+            names=[key, "digest", "size", *["row"] * bool(row)])
 
-    docs = docs.select(key, text)
-    rows = map_batches(docs, lambda: one, f"`{key}` {docs.schema[0].dataType.simpleString()}, digest binary, size long")
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()), "digests")
+    docs = docs.select(key, text, *([F.col(row).alias("row")] if row else []))
+    fields = f"`{key}` {docs.schema[0].dataType.simpleString()}, digest binary, size long" + ", row long" * bool(row)
+    rows = map_batches(docs, lambda: one, fields)
+    return materialize(rows if row else rows.withColumn("row", F.monotonically_increasing_id()), "digests")
 
 
 def content_classes(docs: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
@@ -146,9 +151,12 @@ def content_classes(docs: DataFrame, key: str, text: str, buckets: int) -> DataF
             return reduce(DataFrame.unionByName, done)
 
 
-def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For every row: ``key``, ``keep`` (the key that stays), ``copies``, ``kept`` and ``digest``."""
-    rows = digest_rows(docs, key, text)
+def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
+    """For every row: ``key``, ``keep`` (the key that stays), ``copies``, ``kept``, ``digest`` and ``row``.
+
+    ``row`` tells apart rows that share a key; the column of that name in ``docs`` may give it.
+    """
+    rows = digest_rows(docs, key, text, row)
     total = rows.agg(F.sum("size")).first()[0] or 0
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     classes = content_classes(docs, key, text, max(parts, 1 + 2 * total // TABLE_BYTES)).where("copies > 1")
@@ -164,9 +172,11 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with their own columns; keys must not repeat."""
-    dropped = find_copies(docs, key, text).where(~F.col("kept")).select(key)
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    """The rows of ``docs`` that stay, with their own columns; keys may repeat or be null."""
+    # Written, so that every later read gives a row the same number.
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = find_copies(numbered, key, text, "_row").where(~F.col("kept")).select(F.col("row").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,15 @@ def test_repeated_rows_leave_one_and_full_tables_are_split(spark, monkeypatch):
     assert [table.add(c, 1) for c in (b"abcd", b"efgh", b"abcd")] == [True, False, True]
 
 
+def test_one_of_equal_texts_stays_though_keys_repeat_or_are_null(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (None, "b", "x"), (None, "B", "x"), (2, "c", "x"), (2, "d", "x"),
+            (3, "D", "x"), (None, "e", "x"), (4, None, "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    left = exact_duplicates.drop_copies(docs).collect()
+    assert sorted((r["doc_id"] or 0, lower(r["text"]), r["lang"]) for r in left) == [
+        (0, "b", "x"), (0, "e", "x"), (1, "a", "x"), (2, "c", "x"), (3, "d", "x"), (4, "", "x")]
+
+
 def test_near_groups_equal_all_pairs(spark, texts):
     random.seed(2)
     words = [f"w{k}" for k in range(400)]
