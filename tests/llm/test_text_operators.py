@@ -217,6 +217,20 @@ def test_every_speaker_gets_a_view(spark):
     assert [ann["text"][s["start"]:s["end"]] for s in ann["learned"]] == ["Hi<|im_end|>"]
 
 
+def test_parts_are_bounded_and_repeated_replies_stay(spark):
+    # Invented messages: without a turn number, without a dialogue, and many of one turn.
+    rows = [(1, None, "ann", "yes")] * 1200 + [(1, None, "bob", f"b{k}") for k in range(300)]
+    rows += [(None, k % 3, "ann", f"n{k % 400}") for k in range(1300)]
+    rows += [(2, 10 * k, "ann", f"{k:04}") for k in range(1100)] * 2
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    views = perspectives.rotate_perspectives(turns).where("speaker = 'ann'").orderBy("part").collect()
+    sizes = {k: [r["messages"] for r in views if r["conv_id"] == k] for k in (1, None, 2)}
+    assert sizes == {1: [512, 512, 476], None: [512, 512, 276], 2: [512, 512, 76]}
+    said = lambda k: re.findall(r"\n(.*)<\|im_end", "".join(r["text"] for r in views if r["conv_id"] == k))
+    assert said(1).count("yes") == 1200 and said(2) == [f"{k:04}" for k in range(1100)]
+    assert sorted(said(None)) == sorted(f"n{k % 400}" for k in range(1300))
+
+
 @pytest.mark.parametrize("frequent", [repeated_lines.FREQUENT, 2])
 def test_repeated_lines_equal_all_pairs(spark, odd_docs, texts, monkeypatch, frequent):
     monkeypatch.setattr(repeated_lines, "FREQUENT", frequent)
