@@ -12,6 +12,7 @@ empty texts have none. Every input row gives one output row.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import ahocorasick
 import pyarrow as pa
@@ -31,9 +32,12 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 SCHEME = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
 LOGIN = re.compile(r"://[^\s/@:]+(?::[^\s/@]*)?@[A-Za-z0-9.-]+")
-#: Words that announce an account or document number, and what may follow them.
+#: Words that announce an account or document number, in any case, and what may follow them.
 CUES = ["iban", "account", "acct", "passport", "ssn", "tax id"]
-ACCOUNT = re.compile(r"(?:\s+(?:number|no\.?|is)|\s*[:#=])*\s*([A-Za-z]{0,2}[0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
+#: After a space a number goes on where the next group holds a digit, or is the bank code of an IBAN.
+ACCOUNT = re.compile(
+    r"(?:\s+(?i:number|no\.?|is)|\s*[:#=])*\s*([A-Za-z]{0,2}[0-9](?:(?:-|[ ](?=[A-Za-z]*[0-9])"
+    r"|(?<=[A-Za-z]{2}[0-9]{2})[ ](?=[A-Z]{4}[ ][A-Za-z]*[0-9]))?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -52,7 +56,8 @@ def automaton() -> ahocorasick.Automaton:
     anchors |= {f"{a}.{b}": "ip" for a in DIGITS for b in DIGITS}
     anchors |= {f"{a}{gap}{b}": "card" for a in DIGITS for gap in ("", " ", "-") for b in DIGITS}
     anchors |= {f"+{a}": "phone" for a in DIGITS}
-    anchors |= {form: "account" for cue in CUES for form in (cue, cue.upper(), cue.capitalize())}
+    anchors |= {form: "account" for cue in CUES
+                for form in map("".join, product(*({c, c.upper()} for c in cue)))}
     found = ahocorasick.Automaton()
     for text, kind in anchors.items():
         found.add_word(text, (kind, len(text)))
@@ -108,7 +113,7 @@ class Finder:
         return [(scheme.start(), match.end(), True)] if scheme and match else []
 
     def _account(self, text: str, at: int, done: int):
-        cue = next(c for c in CUES if text.startswith((c, c.upper(), c.capitalize()), at))
+        cue = next(c for c in CUES if text[at:at + len(c)].lower() == c)
         match = ACCOUNT.match(text, at + len(cue))
         if not match or at and text[at - 1].isalnum():
             return []

@@ -160,6 +160,15 @@ def test_personal_data_equals_patterns():
         ("login", "ftp://joe:pw@host.example"), ("account", "12345678")]
 
 
+@pytest.mark.parametrize("text, number", [
+    # Invented numbers, and the usual example of an IBAN.
+    ("my Tax ID 123-45-6789 is new", "123-45-6789"), ("account 12345678 is mine and I like it", "12345678"),
+    ("Account Number: 1234 5678 and more", "1234 5678"), ("pAsSpOrT X1234567 expired", "X1234567"),
+    ("IBAN GB29 NWBK 6016 1331 9268 19 or cash", "GB29 NWBK 6016 1331 9268 19")])
+def test_account_numbers_end_before_the_next_words(text, number):
+    assert [text[a:b] for k, a, b in personal_data.Finder().spans(text) if k == "account"] == [number]
+
+
 def test_tagger_finds_toxic_words():
     random.seed(1)
     plain = ["river", "stone", "table", "green", "walks", "under", "light", "music", "paper", "seven"]
