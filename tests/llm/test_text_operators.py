@@ -260,3 +260,13 @@ def test_repeated_lines_equal_all_pairs(spark, odd_docs, texts, monkeypatch, fre
     docs = spark.createDataFrame(list(made.items()), "doc_id long, text string")
     assert {r["doc_id"]: r["removed"] for r in repeated_lines.repeated_lines(docs).collect()} == want
     assert repeated_lines.drop_repeated_lines(odd_docs).columns == odd_docs.columns
+
+
+def test_lines_of_rows_that_share_an_id_are_kept_apart(spark):
+    near = "n1 n2 n3 n4 n5 n6 n7 n8 n9"
+    rows = [(1, "same line\nfirst text"), (1, "second text\nsame line"), (None, near), (None, near + " n10\nthird text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    left = [(r["doc_id"], r["text"]) for r in repeated_lines.drop_repeated_lines(docs).collect()]
+    assert sorted(left, key=str) == sorted(
+        [(1, "same line\nfirst text"), (1, "second text"), (None, near), (None, "third text")], key=str)
+    assert repeated_lines.repeated_lines(docs).count() == 4
