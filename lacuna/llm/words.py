@@ -1,13 +1,13 @@
 """Words of UTF-8 text as arrays: bounds, 64-bit hashes and window hashes without Python loops.
 
-A word is a run of ASCII letters or digits and any characters beyond ASCII; ASCII letters are
-read in lower case. Equal words have equal hashes. Different words may share one, so callers
+A word is a run of ASCII letters or digits and any characters beyond ASCII, unless the caller
+says which bytes belong to words; ASCII letters are read in lower case. Equal words have equal hashes. Different words may share one, so callers
 that need certainty compare the words themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,10 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 class Words:
     """The words of a block of texts: ``data`` in lower case, bounds, and words per text."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray,
+                 in_word: Callable[[np.ndarray], np.ndarray] = IN_WORD.__getitem__):
         self.raw, self.data, self.offsets = data, LOWER[data], offsets
-        inside = IN_WORD[data]
+        inside = in_word(data)
         filled = offsets[:-1][offsets[1:] > offsets[:-1]]
         before = np.zeros(len(data), bool)
         before[1:] = inside[:-1]
@@ -69,6 +70,12 @@ class Words:
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i]:self.ends[i]].tobytes()
 
+    def texts(self, at: np.ndarray) -> pa.Array:
+        """The words at the given places, as strings."""
+        data = self.data.tobytes()
+        return pa.array([data[a:b] for a, b in zip(self.starts[at].tolist(), self.ends[at].tolist())],
+                        pa.binary()).cast(pa.string())
+
     def characters(self, positions: np.ndarray, text: int) -> np.ndarray:
         """Byte positions in the block as character positions in their text."""
         begin = self.offsets[text]
@@ -103,12 +110,13 @@ class HashSet:
         return at[found], place[found]
 
 
-def word_blocks(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:
+def word_blocks(texts: pa.Array, in_word: Callable[[np.ndarray], np.ndarray] = IN_WORD.__getitem__
+                ) -> Iterator[tuple[int, int, Words]]:
     """The words of whole texts in blocks: first text, text after the last, words."""
     data, offsets = utf8_buffer(texts)
     at, count = 0, len(texts)
     while at < count:
         end = int(np.searchsorted(offsets, offsets[at] + BLOCK_BYTES, "right")) - 1
         end = min(count, max(at + 1, end))
-        yield at, end, Words(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at])
+        yield at, end, Words(data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at], in_word)
         at = end
