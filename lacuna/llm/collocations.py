@@ -36,7 +36,7 @@ COVERED = 80
 #: Bits of the map of frequent phrases: 16 MB.
 MAP_BITS = 1 << 27
 #: Occurrences that a task sorts at once.
-SORTED = 1 << 21
+SORTED = 1 << 18
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[list(b".,;:!?\n\x0b\x0c\r")] = True
