@@ -17,6 +17,7 @@ Words and phrases are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import map_batches, read_table
+from lacuna.llm.corpus import read_table
 from lacuna.llm.words import Words, word_blocks
 from lacuna.session import materialize, ship_package
 
@@ -35,8 +36,8 @@ LEAST, LONGEST, SHOWN = 30, 4, 2000
 COVERED = 80
 #: Bits of the map of frequent phrases: 16 MB.
 MAP_BITS = 1 << 27
-#: Occurrences that a task sorts at once.
-SORTED = 1 << 18
+#: Occurrences that a task sorts at once, and texts whose relations it merges at once.
+SORTED, TEXTS = 1 << 18, 500
 
 SEPARATOR = np.zeros(256, bool)
 SEPARATOR[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -62,28 +63,36 @@ def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def spoken(language: str) -> Column:
-    """A text's language; ``und`` where it is null."""
-    return F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang")
-
-
 def _word_ids(block: Words, languages: list[str]) -> np.ndarray:
     """A hash of every word and its text's language."""
     seeds = {x: xxhash.xxh64_intdigest(x) for x in set(languages)}
     return (block.hashes() ^ np.array([seeds[x] for x in languages], np.uint64)[block.owners()]).view(np.int64)
 
 
+def map_blocks(docs: DataFrame, text: str, language: str, make: Callable[[Words, list[str]], pa.RecordBatch],
+               schema: str) -> DataFrame:
+    """Run ``make`` on the words of whole texts and the texts' languages, a block at a time."""
+    ship_package(docs.sparkSession)
+
+    def run(batches):
+        for batch in batches:
+            languages = batch.column(1).to_pylist()
+            for a, b, block in word_blocks(batch.column(0), IN_WORD.__getitem__):
+                yield make(block, languages[a:b])
+
+    spoken = F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang")
+    return docs.select(text, spoken).mapInArrow(run, schema)
+
+
 def count_words(docs: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``id, lang, text, n`` of every word of each language."""
-    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
-        languages, columns = batch.column(1).to_pylist(), []
-        for a, b, block in word_blocks(batch.column(0), IN_WORD.__getitem__):
-            ids, first, n = np.unique(_word_ids(block, languages[a:b]), return_index=True, return_counts=True)
-            chosen = [languages[a + k] for k in block.owners()[first].tolist()]
-            columns.append((pa.array(ids), pa.array(chosen, pa.string()), block.texts(first), pa.array(n)))
-        return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*columns)], names=["id", "lang", "text", "n"])
-
-    found = map_batches(docs.select(text, spoken(language)), lambda: one, "id long, lang string, text string, n long")
+    def count(block: Words, languages: list[str]) -> pa.RecordBatch:
+        ids, first, n = np.unique(_word_ids(block, languages), return_index=True, return_counts=True)
+        spoken = [languages[k] for k in block.owners()[first].tolist()]
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(spoken, pa.string()), block.texts(first), pa.array(n)],
+                                          names=["id", "lang", "text", "n"])
+
+    found = map_blocks(docs, text, language, count, "id long, lang string, text string, n long")
     return found.groupBy("id", "lang", "text").agg(F.sum("n").alias("n"))
 
 
@@ -111,23 +120,22 @@ def word_occurrences(docs: DataFrame, frequent: DataFrame, text: str = "text", l
     """``phrases`` of every text: its words in order, with 0 before each piece and for rare words."""
     shared = FrequentPhrases(frequent).shared
 
-    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
-        languages, values, sizes = batch.column(1).to_pylist(), [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
-        for a, b, block in word_blocks(batch.column(0), IN_WORD.__getitem__):
-            ids = FrequentPhrases.keep(shared.value, _word_ids(block, languages[a:b]))
-            ends = np.cumsum(SEPARATOR[block.data])[block.starts]
-            begins = np.append(True, ends[1:] != ends[:-1])[:len(ids)]
-            begins[block.first[:-1][block.counts > 0]] = True
-            before = np.append(0, np.cumsum(begins))
-            merged = np.zeros(len(ids) + before[-1], np.int64)
-            merged[np.arange(len(ids)) + before[1:]] = ids
-            values.append(merged)
-            sizes.append(np.diff(block.first + before[block.first]))
-        offsets = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values)))],
-                                          names=["phrases"])
-
-    return map_batches(docs.select(text, spoken(language)), lambda: one, "phrases array<long>")
+    def place(block: Words, languages: list[str]) -> pa.RecordBatch:
+        ids = FrequentPhrases.keep(shared.value, _word_ids(block, languages))
+        ends = np.cumsum(SEPARATOR[block.data])[block.starts]
+        begins = np.append(True, ends[1:] != ends[:-1])[:len(ids)]
+        begins[block.first[:-1][block.counts > 0]] = True
+        before = np.append(0, np.cumsum(begins))
+        phrases = np.zeros(len(ids) + before[-1], np.int64)
+        phrases[np.arange(len(ids)) + before[1:]] = ids
+        return _relation(block.first + before[block.first], phrases)
+
+    return map_blocks(docs, text, language, place, "phrases array<long>")
+
+
+def _relation(offsets: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(phrases))],
+                                      names=["phrases"])
 
 
 def count_neighbours(occurrences: DataFrame, least: int) -> DataFrame:
@@ -157,17 +165,19 @@ def count_neighbours(occurrences: DataFrame, least: int) -> DataFrame:
 def merge_neighbours(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
     """The occurrences of phrases that are one word longer, of those that are frequent."""
     shared = FrequentPhrases(frequent).shared
+    ship_package(occurrences.sparkSession)
 
-    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
-        column = batch.column(0)
-        phrases = column.flatten().to_numpy()
-        longer = np.zeros(len(phrases), np.int64)
-        at = np.flatnonzero((phrases[:-1] != 0) & (phrases[1:] != 0))
-        longer[at] = FrequentPhrases.keep(shared.value, hash_pairs(phrases[at], phrases[at + 1]))
-        offsets = pa.array(np.append(0, np.cumsum(column.value_lengths().to_numpy())), pa.int32())
-        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(longer))], names=["phrases"])
-
-    return map_batches(occurrences.select("phrases"), lambda: one, "phrases array<long>")
+    def merge(batches):
+        for batch in batches:
+            for a in range(0, len(batch), TEXTS):
+                column = batch.column(0).slice(a, TEXTS)
+                phrases = column.flatten().to_numpy()
+                longer = np.zeros(len(phrases), np.int64)
+                at = np.flatnonzero((phrases[:-1] != 0) & (phrases[1:] != 0))
+                longer[at] = FrequentPhrases.keep(shared.value, hash_pairs(phrases[at], phrases[at + 1]))
+                yield _relation(np.append(0, np.cumsum(column.value_lengths().to_numpy())), longer)
+
+    return occurrences.select("phrases").mapInArrow(merge, "phrases array<long>")
 
 
 def _name(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
