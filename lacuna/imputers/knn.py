@@ -82,10 +82,13 @@ def _scaled(df: DataFrame, features: list[str], groups: list[str]) -> DataFrame:
     return joined.select(*[c for c in df.columns if c not in features], *cols)
 
 
-def knn_fills(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_COLUMNS,
+def knn_fills(df: DataFrame, ks: list[int], features: list[str] = presets.IMPUTED_COLUMNS,
               key: str = "subject_id", block_rows: int = BLOCK_ROWS,
               groups: list[str] | None = None) -> DataFrame:
-    """(groups, key, feature, fill) for every missing cell that has a comparable donor."""
+    """(groups, key, feature, k, fill) for every missing cell that has a comparable donor.
+
+    Donors are searched once, for the largest k; smaller ones average the nearest of them.
+    """
     groups = groups or []
     # Written once: receivers and donors both read it, and a fresh lineage keeps the two
     # sides of the block join distinct.
@@ -98,26 +101,30 @@ def knn_fills(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_C
     vcols = [f"v{i}" for i in range(len(features))]
     receivers = table.where(any_null).select(*groups, key, *scols)
     donors = table.select(*groups, key, *scols, *vcols)
-    search = partial(_search, k=k, names=list(features), key=key)
+    search = partial(_search, k=max(ks), names=list(features), key=key)
     cands = nearest_candidates(receivers, donors, key, search, block_rows, groups)
-    return top_k(cands, k, groups).groupBy(*groups, "rkey", "feature").agg(
-        F.avg("dvalue").alias("fill")).select(*groups, F.col("rkey").alias(key), "feature", "fill")
+    fills = F.array(*[F.struct(F.lit(k).alias("k"), F.avg(F.when(F.col("place") <= k, F.col("dvalue"))).alias("fill"))
+                      for k in ks])
+    return top_k(cands, max(ks), groups).groupBy(*groups, "rkey", "feature").agg(fills.alias("fills")).select(
+        *groups, F.col("rkey").alias(key), "feature", F.explode("fills").alias("f")).select(
+        *groups, key, "feature", "f.*")
 
 
-def impute_knn_long(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_COLUMNS,
+def impute_knn_long(df: DataFrame, ks: list[int], features: list[str] = presets.IMPUTED_COLUMNS,
                     key: str = "subject_id", block_rows: int = BLOCK_ROWS,
                     groups: list[str] | None = None) -> DataFrame:
-    """(groups, key, feature, value) with every missing cell filled; all groups in one plan."""
+    """(groups, key, feature, k, value) with every missing cell filled; all groups in one plan."""
     groups = groups or []
     df = materialize(df)
     means = df.groupBy(*groups).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features]) \
         if groups else df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in features])
     mean_long = to_long(means, groups, features, "mean") if groups else means.unpivot(
         [], features, "feature", "mean")
-    fills = knn_fills(df, k, features, key, block_rows, groups)
-    long = to_long(df, [*groups, key], features).join(fills, [*groups, key, "feature"], "left")
+    fills = knn_fills(df, ks, features, key, block_rows, groups)
+    long = to_long(df, [*groups, key], features).withColumn("k", F.explode(F.array(*map(F.lit, ks))))
+    long = long.join(fills, [*groups, key, "feature", "k"], "left")
     long = long.join(F.broadcast(mean_long), [*groups, "feature"], "left")
-    return long.select(*groups, key, "feature",
+    return long.select(*groups, key, "feature", "k",
                        F.coalesce("value", "fill", "mean").alias("value"))
 
 
@@ -125,7 +132,7 @@ def impute_knn(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_
                key: str = "subject_id", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The table with missing cells filled by their k nearest donors (wide, same columns)."""
     df = materialize(df)
-    wide = to_wide(impute_knn_long(df, k, features, key, block_rows), [key], features)
+    wide = to_wide(impute_knn_long(df, [k], features, key, block_rows), [key], features)
     others = [c for c in df.columns if c not in features and c != key]
     out = df.select(key, *others).join(wide, key, "inner")
     return out.select(*df.columns)

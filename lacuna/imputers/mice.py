@@ -2,14 +2,15 @@
 
 Linear chains. Each round visits the columns from fewest to most nulls; each column is
 regressed, with an intercept, on all other columns (current values) over the rows where it
-is observed, and its missing cells are overwritten with the predictions at once. Start
-values are column means. It stops when a round's largest absolute change is below
-``tol`` x the largest absolute observed value, or at ``max_iter`` rounds.
+is observed, and its missing cells are overwritten with the predictions at once. Of equally
+good fits the one with the smallest slopes is taken. Start values are column means. It stops
+when no row's absolute changes in a round add up to ``tol`` x the largest absolute observed
+value, or at the limit of rounds. Chains with different limits are one chain, read earlier.
 
 With linear regressions every filled value is an affine function of its row's observed
 values, and that function is fixed per missingness pattern. So the data are read once: one
-aggregate gives, per pattern, the second-moment matrix of z = (observed values with zeros
-for gaps, 1). All regressions of all rounds are solved on the driver from those matrices
+aggregate gives, per pattern, the second-moment matrix of z = (observed values less their
+column's mean, with zeros for gaps, 1). All regressions of all rounds are solved on the driver from those matrices
 (at most 2^d patterns of (d+1)^2 numbers, independent of the row count). Only the stopping
 test needs the rows: the largest change of a batch of rounds is one map-side maximum over
 the table with the per-pattern coefficient changes broadcast. The final fill is a
@@ -33,6 +34,10 @@ from lacuna.session import materialize, ship_package
 
 # Bytes of per-pattern coefficient changes shipped to executors per stopping-test job.
 STOP_TEST_BROADCAST_BYTES = 64 * 1024 * 1024
+# Rounds solved before their changes are tested.
+ROUNDS_AT_ONCE = 25
+# Directions with less than this share of the largest variance count as constant in a regression.
+LEAST_VARIANCE = 1e-12
 
 
 def pattern_column(features: list[str]):
@@ -43,24 +48,6 @@ def pattern_column(features: list[str]):
     return bits
 
 
-def pattern_moments(df: DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Per missingness pattern: sum of z z^T, with z = (values with 0 for nulls, 1).
-
-    One grouped aggregate of (d+1)(d+2)/2 sums; returns (patterns, moments[P, d+1, d+1]).
-    """
-    d = len(features)
-    z = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features] + [F.lit(1.0)]
-    aggs = [F.sum(z[i] * z[j]).alias(f"m{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
-    rows = df.groupBy(pattern_column(features).alias("_p")).agg(*aggs).collect()
-    pats = np.array([r["_p"] for r in rows], dtype=np.int64)
-    mom = np.zeros((len(rows), d + 1, d + 1))
-    for p, r in enumerate(rows):
-        for i in range(d + 1):
-            for j in range(i, d + 1):
-                mom[p, i, j] = mom[p, j, i] = r[f"m{i}_{j}"]
-    return pats, mom
-
-
 @dataclass
 class LinearChainModel:
     """Per-pattern affine fills: x = A[p] @ (z, 1) for a row of pattern p."""
@@ -124,12 +111,12 @@ def _round(coefs: np.ndarray, patterns: np.ndarray, moments: np.ndarray,
         if not obs.any() or not miss.any():
             continue
         w = np.concatenate([coefs[obs], const[obs]], axis=1)  # [p, d+1, d+1]
-        g = np.einsum("pik,pkl,pjl->ij", w, moments[obs], w)
+        g = (w @ moments[obs] @ w.transpose(0, 2, 1)).sum(axis=0)
         n = g[d, d]
         mu = g[:, d] / n
         cov = g / n - np.outer(mu, mu)
         others = [i for i in range(d) if i != j]
-        beta = np.linalg.lstsq(cov[np.ix_(others, others)], cov[others, j], rcond=None)[0]
+        beta = np.linalg.lstsq(cov[np.ix_(others, others)], cov[others, j], rcond=LEAST_VARIANCE)[0]
         intercept = mu[j] - beta @ mu[others]
         new_row = np.einsum("i,pik->pk", beta, coefs[miss][:, others, :])
         new_row[:, d] += intercept
@@ -140,7 +127,7 @@ def _round(coefs: np.ndarray, patterns: np.ndarray, moments: np.ndarray,
 class _Chain:
     """The driver-side state of one linear chain, solved from its pattern moments."""
 
-    def __init__(self, features, patterns, moments, max_iter, tol, scale):
+    def __init__(self, features, patterns, moments, limits, tol, scale, shift):
         d = len(features)
         missing = ((patterns[:, None] >> np.arange(d)[None, :]) & 1).astype(bool)
         counts = moments[:, d, d]
@@ -161,14 +148,16 @@ class _Chain:
         nulls = (counts[:, None] * miss_a).sum(axis=0)
         self.order = list(np.argsort(nulls, kind="mergesort"))
         self.coefs = _initial(self.patterns, da, means)
-        self.max_iter, self.threshold, self.done = max_iter, tol * scale, 0
-        self.finished = len(patterns) == 0 or max_iter == 0 or da == 0
+        self.shift = shift[self.active]
+        self.limits, self.threshold, self.done = limits, tol * scale, 0
+        self.at_limit = {0: self.coefs}
+        self.finished = len(patterns) == 0 or max(limits) == 0 or da == 0
 
     def propose(self, rounds: int):
         out, prev = [], self.coefs
-        for _ in range(min(rounds, self.max_iter - self.done)):
+        for _ in range(min(rounds, max(self.limits) - self.done)):
             nxt = _round(prev, self.patterns, self.moments, self.order)
-            out.append((nxt, nxt - prev))
+            out.append((nxt, self._of_raw_values(nxt - prev)))
             prev = nxt
         return out
 
@@ -176,14 +165,25 @@ class _Chain:
         for (coefs, _), change in zip(proposed, changes):
             self.done += 1
             self.coefs = coefs
+            if self.done in self.limits:
+                self.at_limit[self.done] = coefs
             if change < self.threshold:
                 self.finished = True
                 return
-        if self.done >= self.max_iter:
+        if self.done >= max(self.limits):
             self.finished = True
 
-    def model(self) -> LinearChainModel:
-        return LinearChainModel(self.features, self.patterns, self.coefs, self.done)
+    def _of_raw_values(self, coefs: np.ndarray) -> np.ndarray:
+        """Coefficients of centred values as those of the values themselves."""
+        raw = coefs.copy()
+        raw[:, :, -1] -= coefs[:, :, :-1] @ self.shift
+        return raw
+
+    def model(self, limit: int) -> LinearChainModel:
+        """The chain as it was after ``limit`` rounds, or where it stopped before."""
+        coefs = self._of_raw_values(self.at_limit[limit] if limit < self.done else self.coefs)
+        coefs[:, :, -1] += self.shift
+        return LinearChainModel(self.features, self.patterns, coefs, min(limit, self.done))
 
 
 def _group_key(row, groups):
@@ -191,7 +191,7 @@ def _group_key(row, groups):
 
 
 def _changes_job(data: DataFrame, groups: list[str], features: list[str], plans: dict) -> dict:
-    """Largest absolute change per (group, round): max over rows of |delta[pattern] @ z|.
+    """Largest change per (group, round): the most that a row's absolute changes add up to.
 
     ``plans`` maps a group to (active column indices, pattern index, [delta per round]).
     """
@@ -221,7 +221,7 @@ def _changes_job(data: DataFrame, groups: list[str], features: list[str], plans:
                     sel = pat == p
                     for t, dt in enumerate(deltas):
                         ch = np.abs(z[sel] @ dt[index[int(p)]].T) * miss[sel]
-                        best[t] = max(best[t], ch.max(initial=0.0))
+                        best[t] = max(best[t], ch.sum(axis=1).max(initial=0.0))
                 rows += [(*gkey, t, float(b)) for t, b in enumerate(best)]
         cols = [*groups, "round", "change"]
         yield pd.DataFrame(rows, columns=cols) if rows else pd.DataFrame(
@@ -236,11 +236,16 @@ def _changes_job(data: DataFrame, groups: list[str], features: list[str], plans:
 
 
 def fit_mice_linear_groups(df: DataFrame, groups: list[str], features: list[str] = presets.IMPUTED_COLUMNS,
-                           max_iter: int = 20, tol: float = 1e-3) -> dict:
-    """One linear chain per group (e.g. dataset variant), all fitted from one moments aggregate."""
+                           limits: list[int] = [20], tol: float = 1e-3) -> dict[int, dict]:
+    """For each limit of rounds, one linear chain per group (e.g. dataset variant).
+
+    All are fitted from one moments aggregate.
+    """
     d = len(features)
     data = df.select(*groups, *[F.col(c).cast("double").alias(c) for c in features])
-    z = [F.coalesce(F.col(c), F.lit(0.0)) for c in features] + [F.lit(1.0)]
+    # Sums of centred squares keep their digits where a mean is large beside its deviation.
+    shift = np.array([m or 0.0 for m in data.agg(*[F.avg(c) for c in features]).first()])
+    z = [F.coalesce(F.col(c) - float(m), F.lit(0.0)) for c, m in zip(features, shift)] + [F.lit(1.0)]
     aggs = [F.sum(z[i] * z[j]).alias(f"m{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
     aggs.append(F.max(F.greatest(*[F.abs(c) for c in features])).alias("_scale"))
     rows = data.groupBy(*groups, pattern_column(features).alias("_p")).agg(*aggs).collect()
@@ -256,11 +261,11 @@ def fit_mice_linear_groups(df: DataFrame, groups: list[str], features: list[str]
                 for j in range(i, d + 1):
                     mom[p, i, j] = mom[p, j, i] = r[f"m{i}_{j}"]
         scale = max((r["_scale"] or 0.0) for r in rs)
-        chains[gkey] = _Chain(list(features), pats, mom, max_iter, tol, scale)
+        chains[gkey] = _Chain(list(features), pats, mom, limits, tol, scale, shift)
     while any(not c.finished for c in chains.values()):
         live = {g: c for g, c in chains.items() if not c.finished}
         size = sum(c.coefs.nbytes for c in live.values())
-        per_round = max(1, int(STOP_TEST_BROADCAST_BYTES // max(1, size)))
+        per_round = max(1, min(ROUNDS_AT_ONCE, int(STOP_TEST_BROADCAST_BYTES // max(1, size))))
         proposed = {g: c.propose(per_round) for g, c in live.items()}
         plans = {g: (c.active, {int(p): i for i, p in enumerate(c.patterns)},
                      [dl for _, dl in proposed[g]]) for g, c in live.items()}
@@ -268,12 +273,12 @@ def fit_mice_linear_groups(df: DataFrame, groups: list[str], features: list[str]
         for g, c in live.items():
             got = changes.get(g, {})
             c.accept(proposed[g], [got.get(t, 0.0) for t in range(len(proposed[g]))])
-    return {g: c.model() for g, c in chains.items()}
+    return {limit: {g: c.model(limit) for g, c in chains.items()} for limit in limits}
 
 
 def fit_mice_linear(df: DataFrame, features: list[str] = presets.IMPUTED_COLUMNS,
                     max_iter: int = 20, tol: float = 1e-3) -> LinearChainModel:
-    models = fit_mice_linear_groups(df, [], features, max_iter, tol)
+    models = fit_mice_linear_groups(df, [], features, [max_iter], tol)[max_iter]
     if not models:
         d = len(features)
         return LinearChainModel(list(features), np.zeros(0, dtype=np.int64),
@@ -325,5 +330,5 @@ def impute_mice_linear(df: DataFrame, features: list[str] = presets.IMPUTED_COLU
         return df.select(*[F.col(c).cast("double").alias(c) if c in features else F.col(c)
                            for c in df.columns])
     data = materialize(df)
-    return transform_groups(data, [], fit_mice_linear_groups(data, [], features, max_iter, tol),
+    return transform_groups(data, [], fit_mice_linear_groups(data, [], features, [max_iter], tol)[max_iter],
                             features)

@@ -8,6 +8,7 @@ long table; the fitted imputers (k-NN, chained equations) run per scenario on it
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from lacuna.imputers.mice import fit_mice_linear_groups, impute_mice_linear, tra
 from lacuna.imputers.simple import impute_mean, impute_median
 from lacuna.imputers.trees import impute_mice_forest, impute_mice_matching
 from lacuna.operators.masking import masked_wide
+from lacuna.operators.quantiles import exact_quantiles
 from lacuna.operators.reshape import to_long, to_wide
 from lacuna.session import materialize
 
@@ -34,13 +36,13 @@ IMPUTERS: dict[str, WideImputer] = {
     "mice_matching": lambda df, p: impute_mice_matching(df, max_iter=int(p)),
 }
 
-# One setting per imputer for the default sweep.
-DEFAULT_SPECS = [("mean", None), ("median", None), ("knn", "5"), ("mice_linear", "20")]
+# Settings without trees: each family of them is filled by one search or one chain.
+DEFAULT_SPECS = ([("mean", None), ("median", None)]
+                 + [("knn", str(k)) for k in presets.KNN_K]
+                 + [("mice_linear", str(r)) for r in presets.MICE_LINEAR_ROUNDS])
 
-# The full reconstruction grid of imputer settings.
-GRID_SPECS = ([("mean", None), ("median", None)]
-              + [("knn", str(k)) for k in presets.KNN_K]
-              + [("mice_linear", str(r)) for r in presets.MICE_LINEAR_ROUNDS]
+# The full reconstruction grid; a tree chain fits one forest per column and round.
+GRID_SPECS = (DEFAULT_SPECS
               + [("mice_forest", str(r)) for r in presets.MICE_FOREST_ROUNDS]
               + [("mice_matching", str(r)) for r in presets.MICE_MATCHING_ROUNDS])
 
@@ -65,10 +67,10 @@ def imputed_long(original: DataFrame, filled: DataFrame, key: str = "subject_id"
 
 
 def _stat_fill(masks: DataFrame, strategy: str, key: str) -> DataFrame:
-    observed = masks.where(F.col("observed"))
-    stat = F.avg("true_value") if strategy == "mean" else F.percentile("true_value", 0.5)
+    observed, cell = masks.where(F.col("observed")), ["mechanism", "level", "feature"]
     # One row per (scenario, feature): bounded by scenarios x features.
-    fills = observed.groupBy("mechanism", "level", "feature").agg(stat.alias("_fill"))
+    fills = observed.groupBy(*cell).agg(F.avg("true_value").alias("_fill")) if strategy == "mean" else \
+        exact_quantiles(observed, cell, "true_value", {"_fill": 0.5})
     out = masks.join(F.broadcast(fills), ["mechanism", "level", "feature"], "left")
     return out.select("mechanism", "level", F.lit(strategy).alias("imputer"),
                       F.lit(None).cast("string").alias("param"), key, "feature",
@@ -79,9 +81,9 @@ def _stat_fill(masks: DataFrame, strategy: str, key: str) -> DataFrame:
 SCENARIO = ["mechanism", "level"]
 
 
-def _labelled(long: DataFrame, name: str, param: str | None, key: str) -> DataFrame:
+def _labelled(long: DataFrame, name: str, param, key: str) -> DataFrame:
     return long.select("mechanism", F.col("level").cast("double").alias("level"),
-                       F.lit(name).alias("imputer"), F.lit(param).cast("string").alias("param"),
+                       F.lit(name).alias("imputer"), param.cast("string").alias("param"),
                        key, "feature", "value")
 
 
@@ -90,42 +92,33 @@ def impute_scenarios(masks: DataFrame, specs: list[tuple[str, str | None]] = DEF
                      features: list[str] = presets.IMPUTED_COLUMNS) -> DataFrame:
     """(mechanism, level, imputer, param, key, feature, value) for every cell of every run.
 
-    The dataset variant is a grouping column: mean and median are one grouped aggregate,
-    k-NN is one blocked search and linear chains one moments aggregate for all variants.
-    Tree chains have no grouped form and run per variant. The mask table and every finished
-    run are written once to the checkpoint folder, so the union reads finished runs.
+    The dataset variant is a grouping column: mean and median are one grouped aggregate, k-NN
+    is one blocked search for all variants and k, and linear chains are one moments aggregate
+    for all variants and limits. Tree chains have no grouped form and run per variant. The mask
+    table and every finished family are written once to the checkpoint folder.
     """
     masks = materialize(masks)
-    parts = []
-    for name, param in specs:
-        if name in ("mean", "median"):
-            parts.append(_stat_fill(masks, name, key))
-    fitted = [(n, p) for n, p in specs if n not in ("mean", "median")]
-    if fitted:
+    parts = [_stat_fill(masks, name, key) for name, _ in specs if name in ("mean", "median")]
+    params = {name: [int(p) for n, p in specs if n == name] for name, _ in specs if name not in ("mean", "median")}
+    if params:
         long = masks.select(*SCENARIO, key, "feature",
                             F.when(F.col("observed"), F.col("true_value")).alias("value"))
         wide = materialize(to_wide(long, [*SCENARIO, key], features))
-        for name, param in fitted:
-            if name == "knn":
-                out = impute_knn_long(wide, int(param), features, key, groups=SCENARIO)
-            elif name == "mice_linear":
-                models = fit_mice_linear_groups(wide, SCENARIO, features, int(param))
-                out = to_long(transform_groups(wide, SCENARIO, models, features),
-                              [*SCENARIO, key], features)
-            else:
-                scenarios = [(r["mechanism"], r["level"]) for r in
-                             wide.select(*SCENARIO).distinct().orderBy(*SCENARIO).collect()]
-                out = None
-                for mech, level in scenarios:
-                    one = masked_wide(masks, mech, level, features, key)
-                    filled = to_long(impute_table(one, name, param), [key], features).select(
-                        F.lit(mech).alias("mechanism"), F.lit(level).alias("level"), key,
-                        "feature", "value")
-                    out = filled if out is None else out.unionByName(filled)
-                if out is None:
-                    continue
-            parts.append(materialize(_labelled(out, name, param, key)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, values in params.items():
+        if name == "knn":
+            filled = impute_knn_long(wide, values, features, key, groups=SCENARIO)
+            parts.append(materialize(_labelled(filled, name, F.col("k"), key)))
+        elif name == "mice_linear":
+            for limit, models in fit_mice_linear_groups(wide, SCENARIO, features, values).items():
+                filled = to_long(transform_groups(wide, SCENARIO, models, features), [*SCENARIO, key], features)
+                parts.append(materialize(_labelled(filled, name, F.lit(limit), key)))
+        else:
+            for mech, level in wide.select(*SCENARIO).distinct().orderBy(*SCENARIO).collect():
+                one = masked_wide(masks, mech, level, features, key)
+                for value in values:
+                    filled = to_long(impute_table(one, name, str(value)), [key], features).select(
+                        F.lit(mech).alias("mechanism"), F.lit(level).alias("level"), key, "feature", "value")
+                    parts.append(materialize(_labelled(filled, name, F.lit(value), key)))
+    if not parts:  # tree chains over an empty mask table
+        return _labelled(masks.select("*", F.col("true_value").alias("value")), "", F.lit(None), key).limit(0)
+    return reduce(DataFrame.unionByName, parts)

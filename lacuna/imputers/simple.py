@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
+from lacuna.operators.quantiles import column_quantiles
 
 
 def _one_row(df: DataFrame, aggs: dict) -> dict:
@@ -42,12 +43,12 @@ def fit_fill(df: DataFrame, strategy: str = "mean",
              features: list[str] = presets.IMPUTED_COLUMNS) -> FillModel:
     """Mean, or exact (interpolated) median, of each column's observed values."""
     if strategy == "mean":
-        aggs = {c: F.avg(F.col(c).cast("double")) for c in features}
+        values = _one_row(df, {c: F.avg(F.col(c).cast("double")) for c in features})
     elif strategy == "median":
-        aggs = {c: F.percentile(F.col(c).cast("double"), 0.5) for c in features}
+        values = dict.fromkeys(features) | dict(column_quantiles(df, features, {"median": 0.5}).collect())
     else:
         raise ValueError(f"unknown fill strategy {strategy!r}")
-    return FillModel(strategy, _one_row(df, aggs), list(features))
+    return FillModel(strategy, values, list(features))
 
 
 def impute_mean(df: DataFrame, features: list[str] = presets.IMPUTED_COLUMNS) -> DataFrame:

@@ -83,6 +83,32 @@ def missing_mask(clean: DataFrame, columns: list[str] = presets.IMPUTED_COLUMNS)
     return to_long(clean, ["subject_id"], columns).withColumn("missing", F.col("value").isNull())
 
 
+def missingness_dependence(clean: DataFrame, features: list[str] = presets.FEATURE_COLUMNS) -> DataFrame:
+    """How each feature's gaps go with the gaps and values of every other feature, age and death.
+
+    The table is read once: each row counts once for every feature, and sums are combined before
+    the shuffle. An empty table gives no rows.
+    """
+    others = [*features, presets.AGE, "died"]
+    died = F.coalesce((F.col("outcome") == presets.OUTCOMES[0]).cast("double"), F.lit(0.0)).alias("died")
+    rows = clean.select(*features, presets.AGE, died)
+    gaps = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).isNull().alias("gap")) for c in features]))
+    rows = rows.select(*[F.col(c).cast("double").alias(c) for c in others], gaps.alias("g")).select("g.*", *others)
+    stats = F.array(*[F.struct(
+        F.lit(c).alias("other"), F.count_if(F.col(c).isNull()).alias("other_missing"),
+        F.count_if(F.col("gap") & F.col(c).isNull()).alias("both_missing"),
+        F.avg(F.when(F.col("gap"), F.col(c))).alias("mean_when_missing"),
+        F.avg(F.when(~F.col("gap"), F.col(c))).alias("mean_when_observed"), F.stddev_samp(c).alias("std")) for c in others])
+    found = rows.groupBy("feature").agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if("gap").alias("missing"),
+                                        stats.alias("s")).select("feature", "n", "missing", F.explode("s").alias("s"))
+    n, a, b = F.col("n"), F.col("missing"), F.col("other_missing")
+    return found.select("feature", "n", "missing", "s.*").where("feature <> other").select(
+        "feature", "other", "missing", "both_missing",
+        F.try_divide(n * F.col("both_missing") - a * b, F.sqrt(a * (n - a)) * F.sqrt(b * (n - b))).alias("gap_correlation"),
+        "mean_when_missing", "mean_when_observed",
+        F.try_divide(F.col("mean_when_missing") - F.col("mean_when_observed"), F.col("std")).alias("difference"))
+
+
 def feature_ranges(clean: DataFrame, columns: list[str] = presets.IMPUTED_COLUMNS) -> DataFrame:
     """Min, max and mean per column after range nulling, before any row filter."""
     df = null_out_of_range(clean, columns)

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.operators.profiling import quantile
+from lacuna.operators.profiling import with_quartiles
 from lacuna.operators.ranking import bucket_bits, rank_by_draw
-from lacuna.operators.reshape import column_stats, to_long, to_wide
+from lacuna.operators.reshape import to_long, to_wide
 from lacuna.session import materialize
 
 
@@ -54,10 +54,8 @@ def scenario_passes(mechanism: str, level: float,
 def mask_bounds(truth: DataFrame, features: list[str], k: float = presets.CENTRAL_STDS,
                 fence: float = presets.FENCE_IQRS) -> dict[str, dict]:
     """Per-feature band and fences, collected to the driver (a few numbers per feature)."""
-    stats = {"mean": F.avg, "std": F.stddev_samp, "q1": lambda c: quantile(c, 0.25),
-             "q3": lambda c: quantile(c, 0.75)}
     out = {}
-    for r in column_stats(truth, features, stats).collect():
+    for r in with_quartiles(truth, features, {"mean": F.avg, "std": F.stddev_samp}).collect():
         b = r.asDict()
         if b["std"] is not None:
             b["band_low"], b["band_high"] = b["mean"] - k * b["std"], b["mean"] + k * b["std"]
@@ -130,12 +128,6 @@ def keyed_draw_with_purpose(seed: int, key: str):
     return F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("long")
 
 
-def masked_counts(masks: DataFrame) -> DataFrame:
-    """Cells masked per dataset variant."""
-    return masks.groupBy("mechanism", "level").agg(
-        F.count_if(~F.col("observed")).alias("masked"), F.count(F.lit(1)).alias("cells"))
-
-
 def masked_wide(masks: DataFrame, mechanism: str, level: float,
                 features: list[str] = presets.IMPUTED_COLUMNS,
                 key: str = "subject_id") -> DataFrame:
@@ -143,43 +135,3 @@ def masked_wide(masks: DataFrame, mechanism: str, level: float,
     one = masks.where((F.col("mechanism") == mechanism) & (F.col("level") == level))
     long = one.select(key, "feature", F.when(F.col("observed"), F.col("true_value")).alias("value"))
     return to_wide(long, [key], features)
-
-
-def mask_sql(source_sql: str, scenarios: list[tuple[str, float]], seed: int = presets.MASK_SEED,
-             features: list[str] = presets.IMPUTED_COLUMNS) -> str:
-    """DuckDB statement of ``mask_suite`` over the wide truth returned by ``source_sql``."""
-    from lacuna.operators.cleaning import long_sql
-    passes = [p for m, r in scenarios for p in scenario_passes(m, r)]
-    pass_values = ", ".join(f"('{p.mechanism}', {p.level!r}, {p.step}, '{p.purpose}', "
-                            f"{p.rate!r}, '{p.candidates}')" for p in passes)
-    scen_values = ", ".join(f"('{m}', {r!r})" for m, r in scenarios)
-    d = len(features)
-    return f"""
-WITH cells AS (SELECT subject_id, feature, value AS true_value FROM ({long_sql(source_sql, features)})),
-n AS (SELECT count(DISTINCT subject_id) AS n FROM cells),
-st AS (SELECT feature, avg(true_value) AS mean, stddev_samp(true_value) AS std,
-              quantile_cont(true_value, 0.25) AS q1, quantile_cont(true_value, 0.75) AS q3
-       FROM cells GROUP BY feature),
-passes(mechanism, level, step, purpose, rate, kind) AS (VALUES {pass_values}),
-tried AS (
-  SELECT p.*, c.subject_id, c.feature, c.true_value,
-         CAST(floor((n.n * {d}) * p.rate) AS BIGINT) AS k,
-         ('0x' || substr(md5('{seed}:' || p.purpose || ':' || CAST(c.subject_id AS VARCHAR) || ':' || c.feature), 1, 13))::BIGINT AS draw
-  FROM cells c CROSS JOIN passes p CROSS JOIN n JOIN st ON st.feature = c.feature
-  WHERE p.kind = 'all'
-     OR (p.kind = 'central' AND c.true_value BETWEEN st.mean - {presets.CENTRAL_STDS} * st.std AND st.mean + {presets.CENTRAL_STDS} * st.std)
-     OR (p.kind = 'below' AND c.true_value < st.q1 - {presets.FENCE_IQRS} * (st.q3 - st.q1))
-     OR (p.kind = 'above' AND c.true_value > st.q3 + {presets.FENCE_IQRS} * (st.q3 - st.q1))
-),
-chosen AS (
-  SELECT DISTINCT mechanism, level, subject_id, feature FROM (
-    SELECT *, row_number() OVER (PARTITION BY mechanism, level, step ORDER BY draw, subject_id, feature) - 1 AS rk
-    FROM tried) WHERE rk < k
-),
-scen(mechanism, level) AS (VALUES {scen_values})
-SELECT s.mechanism, CAST(s.level AS DOUBLE) AS level, c.subject_id, c.feature, c.true_value,
-       ch.subject_id IS NULL AS observed
-FROM cells c CROSS JOIN scen s
-LEFT JOIN chosen ch ON ch.mechanism = s.mechanism AND ch.level = s.level
-     AND ch.subject_id = c.subject_id AND ch.feature = c.feature
-"""

@@ -7,11 +7,14 @@ computed anywhere can be evaluated the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna import presets
 from lacuna.operators.prefix import running_sums
+from lacuna.operators.quantiles import exact_quantiles
 
 SCENARIO = ["mechanism", "level"]
 RUN = ["mechanism", "level", "imputer", "param"]
@@ -35,9 +38,8 @@ def masked_mae(aligned: DataFrame, by: list[str] | None = None) -> DataFrame:
 
 def feature_iqr(long: DataFrame, value: str = "value", by: list[str] | None = None) -> DataFrame:
     """Linear-interpolated interquartile range per feature (and ``by`` columns)."""
-    by = by or []
-    return long.where(F.col(value).isNotNull()).groupBy(*by, "feature").agg(
-        (F.percentile(value, 0.75) - F.percentile(value, 0.25)).alias("iqr"))
+    by = [*(by or []), "feature"]
+    return exact_quantiles(long, by, value, {"q1": 0.25, "q3": 0.75}).select(*by, (F.col("q3") - F.col("q1")).alias("iqr"))
 
 
 def nmae(mae: DataFrame, truth_long: DataFrame,
@@ -54,10 +56,9 @@ def nmae(mae: DataFrame, truth_long: DataFrame,
 
 def nmae_masked_iqr(aligned: DataFrame, scored: list[str] = presets.SCORED_COLUMNS) -> DataFrame:
     """MAE over the IQR of the masked true values of each feature; zero IQR gives null."""
-    per = aligned.where(F.col("feature").isin(scored)).groupBy("feature").agg(
-        F.avg("abs_error").alias("mae"),
-        (F.percentile("true_value", 0.75) - F.percentile("true_value", 0.25)).alias("iqr"))
-    per = per.select("feature", "mae", "iqr",
+    scored_cells = aligned.where(F.col("feature").isin(scored))
+    per = scored_cells.groupBy("feature").agg(F.avg("abs_error").alias("mae")).join(
+        feature_iqr(scored_cells, "true_value"), "feature", "left").select("feature", "mae", "iqr",
                      F.when(F.col("iqr") != 0, F.col("mae") / F.col("iqr")).alias("nmae"))
     avg = per.agg(F.avg("nmae").alias("nmae")).select(
         F.lit("average").alias("feature"), F.lit(None).cast("double").alias("mae"),
@@ -89,6 +90,43 @@ def error_table(aligned: DataFrame, truth_long: DataFrame, runs: DataFrame,
     return per.withColumn("avg_nmae", F.lit(None).cast("double")).unionByName(avg)
 
 
+def mean_ranks(cells: DataFrame, by: list[str], value: str) -> DataFrame:
+    """``by, value, rank``: the rank of each distinct value, equal values sharing their mean rank.
+
+    Ranks come from running counts of distinct values, so repeated values are one row.
+    """
+    counts = cells.groupBy(*by, value).agg(F.count(F.lit(1)).alias("n"))
+    upto = Window.partitionBy(*by).orderBy(value)
+    return counts.select(*by, value, (F.sum("n").over(upto) - (F.col("n") - 1) / 2).alias("rank"))
+
+
+def imputer_agreement(cells: DataFrame, settings: list[tuple[str, str | None]]) -> DataFrame:
+    """How far two settings' fills of the same masked cells differ, per dataset, feature and pair.
+
+    ``cells`` has true and imputed values per run. ``a`` comes before ``b`` in ``settings``.
+    ``error_gap`` is a's mean error less b's; ``rank_correlation`` is null for constant fills.
+    """
+    place = reduce(lambda rest, k: F.when((F.col("imputer") == settings[k][0]) & F.col("param").eqNullSafe(
+        F.lit(settings[k][1])), k).otherwise(rest), range(len(settings)), F.lit(None).cast("int"))
+    cells = cells.where("imputed_value is not null").withColumn("setting", place).where("setting is not null")
+    cell = [*SCENARIO, "feature", "subject_id"]
+    by = [*SCENARIO, "feature", "setting"]
+    ranked = cells.join(mean_ranks(cells, by, "imputed_value"), [*by, "imputed_value"])
+    fills = F.sort_array(F.collect_list(F.struct("setting", "imputer", "param", F.col("imputed_value").alias("value"),
+                                                 "rank", F.abs(F.col("imputed_value") - F.col("true_value")).alias("error"))))
+    # A cell has one fill per setting, so its list and its pairs are bounded by the settings.
+    pairs = ranked.groupBy(*cell).agg(fills.alias("fills")).select(*cell, "fills", F.explode("fills").alias("a")).select(
+        *cell, "a", F.explode(F.filter("fills", lambda b: b["setting"] > F.col("a.setting"))).alias("b"))
+    run = [F.col("a.imputer").alias("imputer_a"), F.col("a.param").alias("param_a"),
+           F.col("b.imputer").alias("imputer_b"), F.col("b.param").alias("param_b")]
+    constant = (F.min("a.value") == F.max("a.value")) | (F.min("b.value") == F.max("b.value"))
+    return pairs.groupBy(*SCENARIO, "feature", *run).agg(
+        F.count(F.lit(1)).alias("cells"), F.avg(F.abs(F.col("a.value") - F.col("b.value"))).alias("mean_abs_difference"),
+        F.when(~constant, F.try_divide(F.covar_pop("a.rank", "b.rank"), F.stddev_pop("a.rank") * F.stddev_pop("b.rank")))
+        .alias("rank_correlation"),
+        (F.avg("a.error") - F.avg("b.error")).alias("error_gap"))
+
+
 # ---- classifier scores ---------------------------------------------------------------------
 
 def score_counts(df: DataFrame, label: str, score: str, positive) -> DataFrame:

@@ -75,9 +75,12 @@ def nearest_candidates(receivers: DataFrame, donors: DataFrame, key: str,
 
 
 def top_k(candidates: DataFrame, k: int, groups: list[str] | None = None) -> DataFrame:
-    """The k nearest candidates per (group, receiver, feature), ties by the smaller donor key."""
+    """The k nearest candidates per (group, receiver, feature) with their ``place`` from 1.
+
+    Ties go to the smaller donor key.
+    """
     w = Window.partitionBy(*(groups or []), "rkey", "feature").orderBy("dist", "dkey")
-    return candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    return candidates.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
 
 
 def nan_euclidean_block(recv: np.ndarray, don: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

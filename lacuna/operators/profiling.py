@@ -15,24 +15,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lacuna import presets
+from lacuna.operators.quantiles import column_quantiles
 from lacuna.operators.reshape import column_stats
+from lacuna.session import materialize
 
 
-def quantile(c, q: float, exact: bool = True):
-    """Linearly interpolated quantile; ``exact=False`` trades exactness for bounded memory."""
-    return F.percentile(c, q) if exact else F.percentile_approx(c, q, 10000).cast("double")
+QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def numeric_profile(df: DataFrame, columns: list[str] = presets.IMPUTED_COLUMNS,
-                    exact: bool = True) -> DataFrame:
+def with_quartiles(df: DataFrame, columns: list[str], stats: dict) -> DataFrame:
+    """``column_stats`` with the exact quartiles of every column; null for columns without values."""
+    return column_stats(df, columns, stats).join(column_quantiles(df, columns, QUARTILES), "feature", "left")
+
+
+def numeric_profile(df: DataFrame, columns: list[str] = presets.IMPUTED_COLUMNS) -> DataFrame:
     """count, mean, sample std, min, quartiles and max per column; nulls ignored."""
-    stats = {
-        "count": F.count, "mean": F.avg, "std": F.stddev_samp,
-        "min": lambda c: F.min(c).cast("double"),
-        "q1": lambda c: quantile(c, 0.25, exact), "median": lambda c: quantile(c, 0.5, exact),
-        "q3": lambda c: quantile(c, 0.75, exact), "max": lambda c: F.max(c).cast("double"),
-    }
-    return column_stats(df, columns, stats)
+    stats = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": lambda c: F.min(c).cast("double"),
+             "max": lambda c: F.max(c).cast("double")}
+    return with_quartiles(df, columns, stats).select("feature", "count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -98,23 +98,15 @@ def outcome_stats(cohort: DataFrame, outcome: str = "outcome") -> DataFrame:
 
 
 def _collect_stats(df: DataFrame, columns: list[str], stats: dict) -> dict[str, dict]:
-    rows = column_stats(df, columns, stats).collect()
+    rows = with_quartiles(df, columns, stats).collect()
     return {r["feature"]: r.asDict() for r in rows}
 
 
 def feature_bounds(df: DataFrame, columns: list[str] = presets.IMPUTED_COLUMNS,
-                   k: float = presets.CENTRAL_STDS, fence: float = presets.FENCE_IQRS,
-                   exact: bool = True) -> DataFrame:
+                   k: float = presets.CENTRAL_STDS, fence: float = presets.FENCE_IQRS) -> DataFrame:
     """Mean +/- k std band, Tukey-style fences ``fence`` IQRs out, and counts inside each."""
-    stats = {"mean": F.avg, "std": F.stddev_samp, "q1": lambda c: quantile(c, 0.25, exact),
-             "q3": lambda c: quantile(c, 0.75, exact)}
-    bounds = bounds_table(df, columns, stats, k, fence)
-    return bounds
-
-
-def bounds_table(df: DataFrame, columns: list[str], stats: dict, k: float,
-                 fence: float) -> DataFrame:
-    base = column_stats(df, columns, stats)
+    df = materialize(df.select(*columns))  # read three times
+    base = with_quartiles(df, columns, {"mean": F.avg, "std": F.stddev_samp})
     base = base.select(
         "feature", "mean", "std",
         (F.col("mean") - k * F.col("std")).alias("band_low"),
@@ -140,11 +132,10 @@ def bounds_table(df: DataFrame, columns: list[str], stats: dict, k: float,
 
 
 def box_summary(df: DataFrame, columns: list[str] = presets.IMPUTED_COLUMNS,
-                whisker: float = 1.5, exact: bool = True) -> DataFrame:
+                whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the extreme values within ``whisker`` IQRs, and outlier counts."""
-    stats = {"n": F.count, "q1": lambda c: quantile(c, 0.25, exact),
-             "median": lambda c: quantile(c, 0.5, exact), "q3": lambda c: quantile(c, 0.75, exact)}
-    base = _collect_stats(df, columns, stats)
+    df = materialize(df.select(*columns))  # read four times
+    base = _collect_stats(df, columns, {"n": F.count})
     aggs = []
     for i, c in enumerate(columns):
         b, x = base[c], F.col(c).cast("double")

@@ -10,11 +10,12 @@ over a whole subject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna import presets
 from lacuna.functions.values import hour_floor, hour_offset, parse_number
+from lacuna.operators.cleaning import clean_rule
 from lacuna.operators.cohort import unique_admissions
 from lacuna.operators.joins import bounded_broadcast
 
@@ -157,6 +158,26 @@ def hourly_panel(events: DataFrame, measurements: list[str] = presets.MEASUREMEN
                       *[presets.column_name(m) for m in measurements])
 
 
+def hourly_series(panel: DataFrame, features: list[str] = presets.FEATURE_COLUMNS,
+                  hours: int = presets.WINDOW_HOURS) -> DataFrame:
+    """Every hour of the window for each subject of an hourly panel, last clean value carried forward.
+
+    Readings before hour 0 count towards it; nothing comes from a later hour. ``measured`` is how
+    many features have a clean reading in the hour itself. A subject has few panel rows, so each
+    window is small.
+    """
+    read = panel.select("subject_id", F.col("time_diff").cast("int").alias("hour"),
+                        *[clean_rule(F.col(c), c).alias(c) for c in features])
+    grid = panel.select("subject_id").distinct().select(
+        "subject_id", F.explode(F.sequence(F.lit(0), F.lit(hours))).alias("hour"))
+    every = read.unionByName(grid, allowMissingColumns=True).groupBy("subject_id", "hour").agg(
+        *[F.max(c).alias(c) for c in features])
+    upto = Window.partitionBy("subject_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    measured = sum((F.col(c).isNotNull().cast("int") for c in features), F.lit(0)).alias("measured")
+    return every.select("subject_id", "hour", measured, *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in features]
+                        ).where(F.col("hour").between(0, hours))
+
+
 def parse_values(chartevents: DataFrame) -> DataFrame:
     """Each distinct raw value (null once) with its parsed number and its row count."""
     counts = chartevents.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))

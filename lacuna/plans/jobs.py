@@ -15,7 +15,7 @@ from lacuna.imputers import registry, simple, store
 from lacuna.models import classifier
 from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
                               reshape, sampling, scoring)
-from lacuna.plans import downstream, experiment
+from lacuna.plans import downstream, experiment, prediction, reconstruction
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
 from lacuna.streaming import readings as stream_readings
@@ -141,6 +141,14 @@ def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
     return readings.hourly_panel(cohort_event_table(spark, root))
 
 
+def hourly_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The regular hourly series of every subject, written to ``out``."""
+    series = readings.hourly_series(hourly_panel(spark, root))
+    path = out or scratch_dir(spark, "series")
+    sinks.write_table(series, path)
+    return sinks.read_written(spark, path, series)
+
+
 # ---- cleaning and tiers --------------------------------------------------------------------
 
 def clean_feature_table(spark: SparkSession, root: str) -> DataFrame:
@@ -159,6 +167,10 @@ def missing_mask(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.missing_mask(clean_table(spark, root))
 
 
+def missingness_dependence(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.missingness_dependence(clean_table(spark, root))
+
+
 def feature_ranges(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.feature_ranges(clean_table(spark, root))
 
@@ -310,13 +322,38 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("restored", restored)
 
 
-def impute_datasets(spark: SparkSession, root: str, specs=None) -> DataFrame:
-    return registry.impute_scenarios(mask_suite(spark, root), specs or registry.DEFAULT_SPECS)
+def truth_study(spark: SparkSession, root: str, folder: str | None = None,
+                specs: list[reconstruction.Setting] = registry.DEFAULT_SPECS) -> reconstruction.Study:
+    """The reconstruction study of the ground truth; give a ``folder`` to keep it and to go on with it."""
+    truth = ground_truth(spark, root).select("subject_id", *presets.IMPUTED_COLUMNS)
+    return reconstruction.run_study(truth, folder or scratch_dir(spark, "study"), specs)
+
+
+def impute_datasets(spark: SparkSession, root: str, folder: str | None = None, specs=registry.DEFAULT_SPECS) -> DataFrame:
+    return truth_study(spark, root, folder, specs).filled
+
+
+def align_truth(spark: SparkSession, root: str, folder: str | None = None, specs=registry.DEFAULT_SPECS) -> DataFrame:
+    study = truth_study(spark, root, folder, specs)
+    return metrics.align_truth(study.masks, study.filled)
+
+
+def error_sweep(spark: SparkSession, root: str, folder: str | None = None, specs=registry.DEFAULT_SPECS) -> DataFrame:
+    return truth_study(spark, root, folder, specs).errors()
 
 
-def align_truth(spark: SparkSession, root: str, specs=None) -> DataFrame:
-    masks = materialize(mask_suite(spark, root))
-    return metrics.align_truth(masks, registry.impute_scenarios(masks, specs or registry.DEFAULT_SPECS))
+def reconstruction_study(spark: SparkSession, root: str, folder: str | None = None) -> reconstruction.Study:
+    """The study of rows that are complete but for hematocrit, whose limit leaves few values."""
+    truth = reconstruction.complete_without(clean_table(spark, root), ["hematocrit"])
+    return reconstruction.run_study(truth, folder or scratch_dir(spark, "study"))
+
+
+def reconstruction_ground_truth(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return reconstruction_study(spark, root, folder).cells()
+
+
+def imputer_agreement(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    return metrics.imputer_agreement(reconstruction_study(spark, root, folder).cells(), registry.DEFAULT_SPECS)
 
 
 def _aligned_default(spark, root):
@@ -337,13 +374,6 @@ def nmae_masked_iqr(spark: SparkSession, root: str) -> DataFrame:
     return metrics.nmae_masked_iqr(_aligned_default(spark, root))
 
 
-def error_sweep(spark: SparkSession, root: str, specs=None) -> DataFrame:
-    masks = materialize(mask_suite(spark, root))
-    imputed = materialize(registry.impute_scenarios(masks, specs or registry.DEFAULT_SPECS))
-    runs = imputed.select(*metrics.RUN).distinct()
-    return metrics.error_table(metrics.align_truth(masks, imputed), truth_long(spark, root), runs)
-
-
 def density_histogram(spark: SparkSession, root: str) -> DataFrame:
     original = truth_long(spark, root).withColumn("series", F.lit("original"))
     masks = masking.mask_suite(ground_truth(spark, root), [DEFAULT_SCENARIO])
@@ -550,6 +580,14 @@ def importance_matrix(spark: SparkSession, root: str) -> DataFrame:
         tier_table(spark, root), _ledger(spark, root), settings))
 
 
+def prediction_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return prediction.prediction_datasets(tier_table(spark, root), out or scratch_dir(spark, "prediction"))
+
+
+def rebalanced_datasets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return prediction.rebalanced_datasets(tier_table(spark, root), out or scratch_dir(spark, "rebalanced"))
+
+
 # ---- experiment data and stored models -----------------------------------------------------
 
 def prepare_experiment_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

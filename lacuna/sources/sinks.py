@@ -69,6 +69,20 @@ def read_variant(spark: SparkSession, path: str, **where) -> DataFrame:
     return df
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in any store that Spark writes to."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def written_once(df: DataFrame, path: str, by: list[str] | None = None) -> DataFrame:
+    """``df`` as it was first written to ``path``; an unfinished write is done again."""
+    if not exists(df.sparkSession, f"{path}/_SUCCESS"):
+        df.write.mode("overwrite").partitionBy(*(by or [])).parquet(path)
+    return read_written(df.sparkSession, path, df)
+
+
 class Ledger:
     """Append-only Parquet ledger of trial rows; appends skip rows already recorded."""
 
@@ -76,10 +90,7 @@ class Ledger:
         self.spark, self.path = spark, path
 
     def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         schema = SCHEMAS["trial_scores"]

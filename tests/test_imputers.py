@@ -83,7 +83,7 @@ def brute_mice(x, max_iter, tol=1e-3):
             beta = np.linalg.lstsq(a, cur[obs, j], rcond=None)[0]
             cur[miss[:, j], j] = np.hstack([cur[miss[:, j]][:, others],
                                             np.ones((miss[:, j].sum(), 1))]) @ beta
-        if np.abs(cur - prev).max() < limit:
+        if np.abs(cur - prev).sum(1).max() < limit:
             break
     return cur
 
