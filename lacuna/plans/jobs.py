@@ -339,7 +339,7 @@ def align_truth(spark: SparkSession, root: str, folder: str | None = None, specs
 
 
 def error_sweep(spark: SparkSession, root: str, folder: str | None = None, specs=registry.DEFAULT_SPECS) -> DataFrame:
-    return truth_study(spark, root, folder, specs).errors()
+    return truth_study(spark, root, folder, specs).errors
 
 
 def reconstruction_study(spark: SparkSession, root: str, folder: str | None = None) -> reconstruction.Study:

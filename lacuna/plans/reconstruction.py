@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
@@ -25,6 +24,7 @@ from lacuna.sources import sinks
 
 Setting = tuple[str, str | None]
 FILLED = "mechanism string, level double, imputer string, param string, subject_id long, feature string, value double"
+ERRORS = "mechanism string, level double, imputer string, param string, feature string, mae double, nmae double, avg_nmae double"
 PARAMETER_NAMES = {"knn": "k", "mice_linear": "max_iter", "mice_forest": "max_iter", "mice_matching": "max_iter"}
 #: Column names of the features and what the ledger calls them.
 MEASUREMENT_OF = dict(zip(presets.FEATURE_COLUMNS, presets.MEASUREMENTS))
@@ -32,31 +32,33 @@ MEASUREMENT_OF = dict(zip(presets.FEATURE_COLUMNS, presets.MEASUREMENTS))
 
 @dataclass
 class Study:
-    """The tables of a finished study, read from its folder."""
+    """The tables of a finished study, read from its folder.
+
+    ``errors`` has the MAE and normalised MAE per dataset, setting and feature, and their average.
+    """
 
     truth: DataFrame
     masks: DataFrame
     filled: DataFrame
-    scored: list[str]
-
-    def errors(self) -> DataFrame:
-        """MAE and normalised MAE per dataset, setting and feature, and their average."""
-        long = to_long(self.truth, ["subject_id"], self.scored)
-        return metrics.error_table(metrics.align_truth(self.masks, self.filled), long,
-                                   self.filled.select(*metrics.RUN), self.scored)
+    errors: DataFrame
 
     def cells(self) -> DataFrame:
         """Every masked cell with its fill and the error in interquartile ranges of its feature.
 
         The error is null for features that are not scored or have no range.
         """
-        iqr = metrics.feature_iqr(to_long(self.truth, ["subject_id"], self.scored))
+        scored = _scored(self.truth)
+        iqr = metrics.feature_iqr(to_long(self.truth, ["subject_id"], scored))
         aligned = metrics.align_truth(self.masks, self.filled)
         return aligned.join(F.broadcast(iqr), "feature", "left").select(
             *metrics.RUN, "subject_id", "feature", "true_value", "imputed_value",
             F.when(F.col("iqr") != 0, F.col("abs_error") / F.col("iqr")).alias("scaled_error"))
 
 
+def _scored(truth: DataFrame) -> list[str]:
+    return [c for c in truth.columns if c not in ("subject_id", presets.AGE)]
+
+
 def complete_without(clean: DataFrame, dropped: list[str]) -> DataFrame:
     """Rows that are complete once some features are given up and values out of range are nulled."""
     kept = [c for c in presets.IMPUTED_COLUMNS if c not in dropped]
@@ -103,7 +105,6 @@ def run_study(truth: DataFrame, folder: str, specs: list[Setting] = DEFAULT_SPEC
     """
     spark = truth.sparkSession
     features = [c for c in truth.columns if c != "subject_id"]
-    scored = [c for c in features if c != presets.AGE]
     truth = materialize(truth)
     study = _identity(truth, seed)
     own, ledger = f"{folder}/study-{study}", sinks.Ledger(spark, f"{folder}/ledger")
@@ -112,19 +113,26 @@ def run_study(truth: DataFrame, folder: str, specs: list[Setting] = DEFAULT_SPEC
                                ["mechanism", "level"])
     pending = _pending(ledger, study, specs)
     families = [("mean", "median"), *[(name,) for name in PARAMETER_NAMES]]
-    like = spark.createDataFrame([], FILLED)
+    scored = _scored(truth)
+    true_cells = to_long(truth, ["subject_id"], scored)
     for family in families:
         chosen = [spec for spec in pending if spec[0] in family]
         if chosen:
-            filled = impute_scenarios(masks, chosen, features=features)
-            sinks.write_variants(filled, f"{own}/filled", ["imputer", "param"])
-            # Recorded only when the completed datasets are written.
-            written = _of_settings(sinks.read_written(spark, f"{own}/filled", like), chosen)
-            ledger.append(_trials(Study(truth, masks, written, scored).errors(), study))
-    filled = _of_settings(sinks.read_written(spark, f"{own}/filled", like), specs)
-    return Study(truth, masks, filled, scored)
-
-
-def _of_settings(filled: DataFrame, specs: list[Setting]) -> DataFrame:
-    chosen = [(F.col("imputer") == name) & F.col("param").eqNullSafe(F.lit(param)) for name, param in specs]
-    return filled.where(reduce(Column.__or__, chosen))
+            filled = _write_settings(impute_scenarios(masks, chosen, features=features), f"{own}/filled", chosen)
+            errors = metrics.error_table(metrics.align_truth(masks, filled), true_cells, filled.select(*metrics.RUN), scored)
+            # Recorded only when the completed datasets and their errors are written.
+            ledger.append(_trials(_write_settings(errors, f"{own}/errors", chosen), study))
+    filled, errors = (sinks.read_written(spark, f"{own}/{name}", spark.createDataFrame([], schema))
+                      for name, schema in (("filled", FILLED), ("errors", ERRORS)))
+    return Study(truth, masks, _of_settings(filled, specs), _of_settings(errors, specs))
+
+
+def _write_settings(rows: DataFrame, path: str, specs: list[Setting]) -> DataFrame:
+    """Write a partition for each setting, in few files, and read these settings back."""
+    sinks.write_variants(rows.hint("rebalance", "imputer", "param"), path, ["imputer", "param"])
+    return _of_settings(sinks.read_written(rows.sparkSession, path, rows), specs)
+
+
+def _of_settings(rows: DataFrame, specs: list[Setting]) -> DataFrame:
+    """The rows of some settings; one list of names prunes partitions and stays cheap to plan."""
+    return rows.where(F.concat_ws(":", "imputer", "param").isin([":".join(filter(None, spec)) for spec in specs]))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lacuna import presets
 from lacuna.imputers import registry
@@ -108,4 +107,4 @@ def test_a_stopped_study_goes_on(spark, study, tmp_path, monkeypatch):
     assert ledger.groupBy("trial_id", "feature", "metric").count().where("count > 1").isEmpty()
     again = reconstruction.run_study(study.truth, str(tmp_path), specs)
     assert spark.read.parquet(f"{tmp_path}/ledger").count() == rows
-    assert again.errors().exceptAll(first.errors()).where(F.col("nmae").isNotNull()).count() == 0
+    assert again.errors.exceptAll(first.errors).isEmpty() and again.errors.count() == 12 * 3 * 13
