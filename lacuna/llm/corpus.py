@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lacuna.session import ship_package
+from lacuna.session import materialize, ship_package
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,8 +19,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` is called so in any case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number of its own for every row, and the name of that column.
+
+    Ids may repeat or be null, so rows are told apart and removed by this number. The table is
+    written, so that every later read gives a row the same number.
+    """
+    row = unused_name(docs, "_row")
+    return materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered"), row
+
+
 def map_batches(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """Run ``make()`` once per task and the function that it returns on every Arrow batch."""
     ship_package(df.sparkSession)
 

@@ -20,8 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from lacuna.llm.corpus import map_batches, read_table
+from lacuna.llm.corpus import map_batches, read_table, unused_name
 from lacuna.llm.words import HashSet, window_hashes, word_blocks
 from lacuna.session import materialize
 
@@ -108,9 +109,7 @@ def _scan(docs: DataFrame, windows: BenchmarkWindows, text: str, into: str) -> D
 
     plain = docs.drop(into)
     names = [*plain.columns, into]
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema)
-    struct = FOUND.replace(" long", ":long").replace("spans ", "spans:").replace("items ", "items:")
-    return map_batches(docs, lambda: one, f"{fields}, `{into}` struct<{struct}>")
+    return map_batches(docs, lambda: one, StructType([*plain.schema, StructField(into, StructType.fromDDL(FOUND))]))
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[dict]:
@@ -125,8 +124,9 @@ def _merged(spans: list[tuple[int, int]]) -> list[dict]:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with their own columns."""
-    found = find_passages(docs, benchmark, into="_overlap")
-    return found.where(F.size("_overlap.spans") == 0).drop("_overlap")
+    into = unused_name(docs, "_overlap")
+    found = find_passages(docs, benchmark, into=into)
+    return found.where(F.size(f"{into}.spans") == 0).drop(into)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
@@ -134,7 +134,7 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
 
     What stands between the words of a passage goes with it.
     """
-    found = find_passages(docs, benchmark, text=text, into="_overlap")
+    found = find_passages(docs, benchmark, text=text, into=unused_name(docs, "_overlap"))
     column, names = docs.columns.index(text), docs.columns
 
     def one(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -152,8 +152,7 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> D
         columns[column] = pa.array([t if ok else None for t, ok in zip(texts, valid)], pa.string())
         return pa.RecordBatch.from_arrays(columns, names=names)
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_batches(found, lambda: one, fields)
+    return map_batches(found, lambda: one, docs.schema)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lacuna.llm.corpus import map_batches, read_table
+from lacuna.llm.corpus import map_batches, number_rows, read_table
 from lacuna.session import materialize, ship_package
 
 TABLE_BYTES = 64 << 20
@@ -173,10 +173,9 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", row: s
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with their own columns; keys may repeat or be null."""
-    # Written, so that every later read gives a row the same number.
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    dropped = find_copies(numbered, key, text, "_row").where(~F.col("kept")).select(F.col("row").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+    numbered, row = number_rows(docs)
+    dropped = find_copies(numbered, key, text, row).where(~F.col("kept")).select(F.col("row").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lacuna.llm.components import connected_components
-from lacuna.llm.corpus import map_batches, read_table
+from lacuna.llm.corpus import map_batches, number_rows, read_table
 from lacuna.session import materialize, ship_package
 
 SHINGLE_WORDS, DISTANCE, SEED = 3, 2, 42
@@ -175,9 +175,15 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", size:
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest key of each group, with its own columns; keys must not repeat."""
-    dropped = near_groups(docs, key, text).where(~F.col(key).eqNullSafe(F.col("component"))).select(key)
-    return docs.join(dropped, key, "left_anti").select(docs.columns)
+    """The document with the smallest key of each group, with its own columns.
+
+    Keys may repeat or be null: nulls come first, and of equal keys the first row stays.
+    """
+    numbered, row = number_rows(docs)
+    place = F.struct(F.col(key).alias("key"), F.col(row).alias("row")).alias("place")
+    groups = near_groups(numbered.select(place, text), "place", text)
+    dropped = groups.where(F.col("place.row") != F.col("component.row")).select(F.col("place.row").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
