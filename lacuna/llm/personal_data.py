@@ -2,8 +2,8 @@
 
 One pass over a text reports at-signs, schemes, digit pairs, plus signs and identifier cues.
 At each anchor a small parser expands to the boundaries of an e-mail address, an IP address,
-a card or phone number, a web address that carries a user name, or an account number, and
-validates it. Candidates that fail are dropped whole.
+a card or phone number, a web address that carries a user name, an account number, or the
+value of a password, key or access token, and validates it. Candidates that fail are dropped whole.
 
 Spans are character positions, end exclusive; those of one kind never overlap. Null and
 empty texts have none. Every input row gives one output row.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lacuna.llm.corpus import map_batches, read_table
 
 #: In the order in which spans are listed; the first four are found in any surroundings.
-KINDS = ["email", "ip", "card", "phone", "login", "account"]
+KINDS = ["email", "ip", "card", "phone", "login", "account", "secret"]
 DIGITS = "0123456789"
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,6 +39,10 @@ ACCOUNT = re.compile(
     r"(?:\s+(?i:number|no\.?|is)|\s*[:#=])*\s*([A-Za-z]{0,2}[0-9](?:(?:-|[ ](?=[A-Za-z]*[0-9])"
     r"|(?<=[A-Za-z]{2}[0-9]{2})[ ](?=[A-Z]{4}[ ][A-Za-z]*[0-9]))?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
 
+#: Names of values that give access, in any case. The value is quoted, or holds a digit and no space.
+SECRET_CUES = ["token", "password", "passwd", "secret", "api key", "api_key", "apikey", "access_key"]
+SECRET = re.compile(r"""["']?\s*[:=]\s*(?:"([^\s"]{6,})"|'([^\s']{6,})'|(?=[^\s"']*[0-9])([^\s"',;]{8,}))""")
+
 
 def luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
@@ -56,7 +60,7 @@ def automaton() -> ahocorasick.Automaton:
     anchors |= {f"{a}.{b}": "ip" for a in DIGITS for b in DIGITS}
     anchors |= {f"{a}{gap}{b}": "card" for a in DIGITS for gap in ("", " ", "-") for b in DIGITS}
     anchors |= {f"+{a}": "phone" for a in DIGITS}
-    anchors |= {form: "account" for cue in CUES
+    anchors |= {form: kind for kind, cues in (("account", CUES), ("secret", SECRET_CUES)) for cue in cues
                 for form in map("".join, product(*({c, c.upper()} for c in cue)))}
     found = ahocorasick.Automaton()
     for text, kind in anchors.items():
@@ -120,6 +124,11 @@ class Finder:
         enough = sum(c in DIGITS for c in match[1]) >= 6
         return [(match.start(1), match.end(1), enough)]
 
+    def _secret(self, text: str, at: int, done: int):
+        cue = next(c for c in SECRET_CUES if text[at:at + len(c)].lower() == c)
+        match = SECRET.match(text, at + len(cue))
+        return [(*match.span(match.lastindex), True)] if match else []
+
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``found``: the kind, start and end of every span, by kind and then start."""

@@ -169,6 +169,22 @@ def test_account_numbers_end_before_the_next_words(text, number):
     assert [text[a:b] for k, a, b in personal_data.Finder().spans(text) if k == "account"] == [number]
 
 
+@pytest.mark.parametrize("text, secret", [
+    # Invented credentials.
+    ('set token = "04dbebab91ab85687d33" here', "04dbebab91ab85687d33"), ('TOKEN = "04dbebab91ab"!! A', "04dbebab91ab"),
+    ("{'api_key': 'k-99-abcdef'}", "k-99-abcdef"), ("password: hunter2hunter, he said", "hunter2hunter"),
+    ("the secret: everything is fine", None), ("a token of thanks", None), ("password=", None)])
+def test_values_that_give_access(text, secret):
+    assert [text[a:b] for k, a, b in personal_data.Finder().spans(text) if k == "secret"] == [secret] * bool(secret)
+
+
+def test_every_token_of_the_documents_is_found(spark, sf001):
+    docs = spark.read.parquet(os.path.join(os.path.dirname(sf001), "sf0.1", "documents.parquet"))
+    named = docs.where("text rlike '(?i)token = \"[0-9a-f]{40}\"'")
+    found = personal_data.find_personal_data(named).where("exists(found, s -> s.kind = 'secret' and s.end - s.start = 40)")
+    assert found.count() == named.count() == 143
+
+
 def test_tagger_finds_toxic_words():
     random.seed(1)
     plain = ["river", "stone", "table", "green", "walks", "under", "light", "music", "paper", "seven"]
