@@ -4,7 +4,7 @@ Every round visits the columns from fewest to most nulls. A forest is fitted on
 where the column is observed (all other columns as inputs, current values) and predicts the
 missing cells. With matching, a missing cell instead copies the real value of one of the
 ``candidates`` observed rows whose predictions are closest to its own, picked by a keyed
-draw; ``datasets`` chains with different seeds are averaged per cell. A column without
+draw. These are found by their place in sorted order. ``datasets`` chains with different seeds are averaged per cell. A column without
 observed values stays null and is no input to the others. The table is written to the shared
 scratch folder after every column, so no forest repeats the predictions before it and a lost
 executor recomputes at most one column.
@@ -12,8 +12,6 @@ executor recomputes at most one column.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -22,7 +20,7 @@ from pyspark.sql import functions as F
 from lacuna import presets
 from lacuna.functions.values import keyed_draw
 from lacuna.imputers.simple import fit_fill
-from lacuna.operators.neighbours import nearest_candidates, top_k
+from lacuna.operators.nearest_values import nearest_donors
 from lacuna.session import materialize
 
 
@@ -34,18 +32,6 @@ def _order(df: DataFrame, features: list[str]) -> tuple[list[str], list[str]]:
     return observed, [c for c in sorted(observed, key=lambda c: (row[c], features.index(c))) if row[c]]
 
 
-def _match_search(recv: pd.DataFrame, don: pd.DataFrame, k: int) -> pd.DataFrame:
-    r, d = recv["pred"].to_numpy(), don["pred"].to_numpy()
-    dist = np.abs(r[:, None] - d[None, :])
-    keys = np.broadcast_to(don["key"].to_numpy(), dist.shape)
-    order = np.lexsort((keys, dist), axis=1)[:, :k]
-    ri = np.repeat(np.arange(len(r)), order.shape[1])
-    ci = order.ravel()
-    return pd.DataFrame({"rkey": recv["key"].to_numpy()[ri], "feature": "m",
-                         "dist": dist[ri, ci], "dkey": don["key"].to_numpy()[ci],
-                         "dvalue": don["value"].to_numpy()[ci]})
-
-
 def _chain(df: DataFrame, features: list[str], key: str, max_iter: int, tol: float,
            n_trees: int, seed: int, matching: bool, candidates: int) -> DataFrame:
     base = materialize(df.select(key, *[F.col(c).cast("double").alias(c) for c in features]))
@@ -66,18 +52,13 @@ def _chain(df: DataFrame, features: list[str], key: str, max_iter: int, tol: flo
                                           seed=seed + rnd).fit(assembled.where(~F.col(miss[c])))
             pred = model.transform(assembled).drop("_x")
             if matching:
-                recv = pred.where(F.col(miss[c])).select(F.col(key).alias("key"),
-                                                         F.col("prediction").alias("pred"))
-                don = pred.where(~F.col(miss[c])).select(F.col(key).alias("key"),
-                                                         F.col("prediction").alias("pred"),
-                                                         F.col(c).alias("value"))
-                cands = top_k(nearest_candidates(
-                    recv, don, "key", lambda a, b: _match_search(a, b, candidates)), candidates)
-                pick = cands.withColumn("_d", keyed_draw(seed, f"match:{rnd}:{c}", F.col("rkey"),
-                                                         F.col("dkey")))
-                chosen = pick.groupBy("rkey").agg(F.min(F.struct("_d", "dvalue"))["dvalue"]
-                                                  .alias("_fill"))
-                pred = pred.join(chosen.withColumnRenamed("rkey", key), key, "left")
+                donors = pred.where(~F.col(miss[c])).select(
+                    F.col(key).alias("key"), F.col("prediction").alias("pred"), F.col(c).alias("value"))
+                near = nearest_donors(pred.where(miss[c]).select(F.col("prediction").alias("pred")), donors, candidates)
+                draws = F.transform("near", lambda d: F.struct(
+                    keyed_draw(seed, f"match:{rnd}:{c}", F.col(key), d["key"]), d["value"].alias("value")))
+                pred = pred.join(near.withColumnRenamed("pred", "prediction"), "prediction", "left").withColumn(
+                    "_fill", F.array_min(draws)["value"])
                 fill = F.coalesce(F.col("_fill"), F.col(c))
             else:
                 fill = F.col("prediction")
