@@ -77,17 +77,18 @@ def hourly_mean(readings: DataFrame) -> DataFrame:
         "subject_id", "measurement", "charttime", "hour", "value_number", "value_avg")
 
 
-def cohort_events(chartevents: DataFrame, items: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Mapped events of each cohort subject's chosen stay, with the cohort's attributes.
+def cohort_events(chartevents: DataFrame, items: DataFrame, cohort: DataFrame,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """Mapped events of each cohort subject's chosen stay, with the cohort's attributes and ``extra`` columns.
 
     Only the used columns are read. Null stay ids never match. The cohort grows with the data,
     so the join strategy is left to the optimizer (AQE broadcasts it when it is small).
     """
     ev = mapped_events(chartevents, items, ["subject_id", "stay_id", "charttime", "itemid",
-                                            "value"])
+                                            "value", *extra])
     co = cohort.select("subject_id", "stay_id", "admittime", "anchor_age", "outcome")
     return ev.join(co, ["subject_id", "stay_id"], "inner").select(
-        "subject_id", "charttime", "measurement", "value", "admittime", "anchor_age", "outcome")
+        "subject_id", "charttime", "measurement", "value", "admittime", "anchor_age", "outcome", *extra)
 
 
 def windowed_cohort_events(events: DataFrame, hours: float = presets.WINDOW_HOURS) -> DataFrame:

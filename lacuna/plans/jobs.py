@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lacuna import presets
 from lacuna.imputers import registry, simple, store
 from lacuna.models import classifier
-from lacuna.operators import (cleaning, cohort, ledger, masking, metrics, profiling, readings,
-                              reshape, sampling, scoring)
+from lacuna.operators import (cleaning, cohort, late_readings, ledger, links, masking, metrics, profiling,
+                              readings, representation, reshape, sampling, scoring)
 from lacuna.plans import downstream, experiment, prediction, reconstruction
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
@@ -56,6 +56,18 @@ def window_readings(spark: SparkSession, root: str, hours: float = presets.WINDO
     return readings.windowed_readings(t.chartevents, t.measurement_items, t.admissions, hours)
 
 
+# ---- checks of the raw tables --------------------------------------------------------------
+
+def link_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.link_check({name: getattr(t, name) for link in links.LINKS for name in (link[0], link[2])})
+
+
+def unit_check(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return links.unit_check(t.chartevents, t.measurement_items, t.d_items)
+
+
 # ---- cohort --------------------------------------------------------------------------------
 
 def admin_join(spark: SparkSession, root: str) -> DataFrame:
@@ -588,6 +600,18 @@ def rebalanced_datasets(spark: SparkSession, root: str, out: str | None = None)
     return prediction.rebalanced_datasets(tier_table(spark, root), out or scratch_dir(spark, "rebalanced"))
 
 
+def late_reading_update(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    t = Tables(spark, root)
+    events = readings.cohort_events(t.chartevents, t.measurement_items, cohort_table(spark, root), ("storetime",))
+    return late_readings.update_feature_table(events, out or scratch_dir(spark, "features"))
+
+
+def tier_representation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    who = representation.cohort_attributes(cohort_table(spark, root), t.patients, t.admissions, t.icustays)
+    return representation.tier_representation(who, tier_table(spark, root))
+
+
 # ---- experiment data and stored models -----------------------------------------------------
 
 def prepare_experiment_data(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

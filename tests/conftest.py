@@ -59,6 +59,8 @@ def odd_duck(odd_root):
 def normalise(df: pd.DataFrame) -> pd.DataFrame:
     df = df.copy()
     for c in df.columns:
+        if df[c].dtype == object and {type(v) for v in df[c].dropna()} == {bool}:
+            df[c] = df[c].map({True: 1.0, False: 0.0})  # flags with nulls, as DuckDB's are numbers too
         if df[c].dtype == object or "datetime" in str(df[c].dtype):
             df[c] = df[c].astype(str)
         else:
