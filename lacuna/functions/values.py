@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lacuna import presets
+
 # A plain decimal number after trimming: optional sign, digits, optional fraction, optional
 # exponent. Anything else (units, commas, ranges, words) is not a number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -50,6 +52,16 @@ def within(value: Column, low: float, high: float) -> Column:
     return F.when(value.between(low, high), value)
 
 
+def clean_rule(value: Column, name: str,
+               global_range: tuple[float, float] = presets.GLOBAL_RANGE,
+               upper_limits: dict[str, float] = presets.UPPER_LIMITS) -> Column:
+    """``value`` or null: outside the global range, or above the limit of feature ``name``."""
+    v = within(value, *global_range)
+    if name in upper_limits:
+        v = F.when(v <= upper_limits[name], v)
+    return v
+
+
 def inside_open(value: Column, low: float, high: float) -> Column:
     """``value`` when ``low < value < high``, else null."""
     return F.when((value > low) & (value < high), value)

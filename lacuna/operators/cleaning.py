@@ -11,20 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.functions.values import inside_open, within
+from lacuna.functions.values import clean_rule, inside_open
 from lacuna.operators.reshape import column_stats, to_long
 
 
-def clean_rule(value, name: str,
-               global_range: tuple[float, float] = presets.GLOBAL_RANGE,
-               upper_limits: dict[str, float] = presets.UPPER_LIMITS):
-    """``value`` or null: outside the global range, or above the limit of feature ``name``."""
-    v = within(value, *global_range)
-    if name in upper_limits:
-        v = F.when(v <= upper_limits[name], v)
-    return v
-
-
 def clean_feature_table(wide: DataFrame, features: list[str] = presets.FEATURE_COLUMNS,
                         global_range: tuple[float, float] = presets.GLOBAL_RANGE,
                         upper_limits: dict[str, float] = presets.UPPER_LIMITS) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.functions.values import hour_floor, hour_offset, parse_number
-from lacuna.operators.cleaning import clean_rule
+from lacuna.functions.values import clean_rule, hour_floor, hour_offset, parse_number
 from lacuna.operators.cohort import unique_admissions
 from lacuna.operators.joins import bounded_broadcast
 

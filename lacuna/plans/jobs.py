@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from lacuna import presets
 from lacuna.imputers import registry, simple, store
 from lacuna.models import classifier
-from lacuna.operators import (cleaning, cohort, late_readings, ledger, links, masking, metrics, profiling,
-                              readings, representation, reshape, sampling, scoring)
+from lacuna.operators import (candidates, cleaning, cohort, completed, late_readings, ledger, links, masking, metrics,
+                              profiling, readings, representation, reshape, sampling, scoring, study_reports)
 from lacuna.plans import downstream, experiment, prediction, reconstruction
 from lacuna.session import materialize, scratch_dir
 from lacuna.sources import sinks
@@ -116,6 +116,11 @@ def item_usage(spark: SparkSession, root: str) -> DataFrame:
     return readings.item_usage(t.chartevents, t.measurement_items)
 
 
+def feature_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return candidates.feature_candidates(t.chartevents, t.d_items, t.measurement_items, cohort_table(spark, root))
+
+
 def observation_window(spark: SparkSession, root: str, hours: float = presets.WINDOW_HOURS):
     t = Tables(spark, root)
     return readings.observation_window(t.chartevents, t.admissions, hours)
@@ -368,6 +373,20 @@ def imputer_agreement(spark: SparkSession, root: str, folder: str | None = None)
     return metrics.imputer_agreement(reconstruction_study(spark, root, folder).cells(), registry.DEFAULT_SPECS)
 
 
+def imputed_covariance(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    study = reconstruction_study(spark, root, folder)
+    return completed.imputed_covariance(study.truth, study.filled)
+
+
+def imputed_severity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Total points per subject; the points of each measurement are written to ``severity`` in the study's folder."""
+    folder = folder or scratch_dir(spark, "study")
+    study = reconstruction_study(spark, root, folder)
+    points = completed.filled_severity_points(study.truth, study.filled)
+    sinks.write_variants(points.hint("rebalance", "imputer", "param"), f"{folder}/severity", ["imputer", "param"])
+    return completed.imputed_severity(study.truth, sinks.read_written(spark, f"{folder}/severity", points))
+
+
 def _aligned_default(spark, root):
     masks = masking.mask_suite(ground_truth(spark, root), [DEFAULT_SCENARIO])
     return metrics.align_truth(masks, registry.impute_scenarios(masks, [("mean", None)]))
@@ -451,6 +470,14 @@ def downstream_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return ledger.downstream_leaderboard(_ledger(spark, root))
 
 
+def error_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return study_reports.error_drivers(_ledger(spark, root))
+
+
+def error_against_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return study_reports.error_against_prediction(_ledger(spark, root))
+
+
 def parameter_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     return ledger.parameter_sensitivity(_ledger(spark, root))
 

@@ -8,7 +8,7 @@ import pytest
 
 from lacuna import presets
 from lacuna.imputers import registry
-from lacuna.operators import metrics
+from lacuna.operators import completed, metrics
 from lacuna.plans import jobs, reconstruction
 
 RUN = ["mechanism", "level", "imputer", "param"]
@@ -108,3 +108,56 @@ def test_a_stopped_study_goes_on(spark, study, tmp_path, monkeypatch):
     again = reconstruction.run_study(study.truth, str(tmp_path), specs)
     assert spark.read.parquet(f"{tmp_path}/ledger").count() == rows
     assert again.errors.exceptAll(first.errors).isEmpty() and again.errors.count() == 12 * 3 * 13
+
+
+def test_covariances_equal_numpy(study):
+    got = completed.imputed_covariance(study.truth, study.filled).toPandas()
+    truth, filled = study.truth.toPandas().set_index("subject_id").astype(float), study.filled.toPandas()
+    assert len(got) == 12 * len(registry.DEFAULT_SPECS) * 91
+    for run, rows in filled.groupby(RUN, dropna=False):
+        wide = rows.pivot(index="subject_id", columns="feature", values="value")[truth.columns]
+        assert len(wide) == len(truth)
+        own = got[(got[RUN].fillna("-") == pd.Series(run, RUN).fillna("-")).all(axis=1)]
+        for kind, table in (("true", truth), ("filled", wide)):
+            covariance = table.cov(min_periods=len(truth))
+            np.testing.assert_allclose(own[f"{kind}_covariance"], [covariance.at[p] for p in zip(own.feature, own.other)], atol=1e-7)
+            varies = table.nunique() > 1
+            want = table.corr(min_periods=len(truth))
+            want = [want.at[a, b] if varies[a] and varies[b] else np.nan for a, b in zip(own.feature, own.other)]
+            np.testing.assert_allclose(own[f"{kind}_correlation"], want, atol=1e-7)
+
+
+def test_constant_single_and_missing_values_have_no_correlation(spark):
+    rows = spark.createDataFrame([("a", 1.0, 5.0, None), ("a", 2.0, 5.0, 1.0), ("b", 3.0, 1.0, 2.0)],
+                                 "run string, x double, y double, z double")
+    got = {(r.run, r.feature, r.other): (r.covariance, r.correlation)
+           for r in completed.covariances(rows, ["run"], ["x", "y", "z"]).collect()}
+    assert got["a", "x", "x"] == (0.5, pytest.approx(1)) and got["a", "x", "y"] == (0, None)
+    assert got["a", "x", "z"] == got["b", "x", "x"] == (None, None)
+    assert completed.covariances(rows.limit(0), ["run"], ["x", "y"]).isEmpty()
+
+
+def points_of(row) -> int:
+    """A subject's severity points, band by band."""
+    def first(name, value):
+        return next((p for low, high, p in presets.SEVERITY_BANDS[name] if low <= value <= high), 0)
+
+    if row.fio2 >= 50:
+        total = first("A-aDO2", row.fio2 / 100 * 713 - row.pco2_arterial / 0.8 - row.po2_arterial)
+    else:
+        total = first("PaO2", row.po2_arterial * 0.133)
+    names = ["mean arterial pressure", "heart rate", "respiratory rate", "arterial pH", "sodium", "potassium",
+             "creatinine", "white blood cell", "anchor_age"]
+    return total + sum(first(name, row[presets.column_name(name)]) for name in names)
+
+
+def test_severity_equals_band_by_band(study):
+    points = completed.filled_severity_points(study.truth, study.filled)
+    got = completed.imputed_severity(study.truth, points).toPandas()
+    truth = study.truth.toPandas().set_index("subject_id").apply(points_of, axis=1)
+    wide = study.filled.toPandas().pivot(index=[*RUN, "subject_id"], columns="feature", values="value")
+    want = wide.apply(points_of, axis=1).rename("want").reset_index()
+    assert len(got) == len(want) == 12 * len(registry.DEFAULT_SPECS) * len(truth)
+    both = got.fillna({"param": "-"}).merge(want.fillna({"param": "-"}), on=[*RUN, "subject_id"])
+    assert len(both) == len(want) and (both.filled_points == both.want).all()
+    assert (got.true_points == got.subject_id.map(truth)).all()
