@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -217,6 +218,35 @@ def test_probabilities_sum_to_one_and_junk_is_rejected(spark, odd_docs):
     assert quality.keep_fluent(odd_docs, labels.limit(0)).count() == 12
 
 
+def test_repeated_words_and_random_text_are_rejected_in_any_script(spark):
+    """The texts are made up: random strings of a few phrases, then junk of the same characters."""
+    phrases = {"en": "the river ran down to a green valley where we sat".split(),
+               "zh": ["\u4eca\u5929\u5929\u6c14\u5f88\u597d", "\u6211\u4eec\u53bb\u516c\u56ed", "\u4ed6\u5728\u770b\u4e66", "\u6cb3\u6c34\u6d41\u8fc7\u5c71\u8c37"]}
+    rows, labels = [], []
+    for lang, words in phrases.items():
+        join = " " if lang == "en" else ""
+        for k in range(60):
+            rows.append((len(rows), join.join(random.Random(k).choices(words, k=60)), lang))
+            labels.append((len(rows) - 1, 1, 0))
+        letters = sorted(set("".join(words)))
+        rows.append((1000 + len(rows), "".join(random.Random(1).choices(letters, k=300)), lang))
+        rows.append((1000 + len(rows), (words[0] + " ") * 200, lang))
+    rows.append((5, None, "en"))
+    rows.append((2000, "\u0395\u03bd\u03b1 \u03ba\u03b5\u03af\u03bc\u03b5\u03bd\u03bf " * 9, "el"))  # no trusted text in this language
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = quality.judge(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    junk = {r[0] for r in rows if 1000 <= r[0] < 2000}
+    assert len(junk) == 4 and {r["doc_id"] for r in found.where("rejected").collect()} == junk
+
+
+def test_a_repeated_word_is_one_symbol():
+    texts = pa.array(["so so, SO on", "on", None, "", "a a"])
+    blocks = list(quality.gram_blocks(texts, 1))
+    assert np.concatenate([n for _, n in blocks]).tolist() == [7, 2, 0, 0, 2]
+    # a is 1, a space 0 and a repetition 30.
+    assert np.concatenate([g for g, _ in blocks]).tolist() == [19, 15, 30, 30, 0, 15, 14, 15, 14, 1, 30]
+
+
 def test_shards_are_even_and_keep_equal_texts_together(spark, odd_docs):
     docs = spark.createDataFrame([(k, "hot" if k < 70 else f"t{k // 2}") for k in range(200)], "doc_id long, text string")
     rows = sharding.shard_rows(docs, shards=7).toPandas()
