@@ -12,53 +12,15 @@ The search is exact and runs as a blocked receiver x donor join (``operators.nei
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lacuna import presets
-from lacuna.operators.neighbours import BLOCK_ROWS, nearest_candidates, nan_euclidean_block, top_k
+from lacuna.operators.neighbours import BLOCK_ROWS, nearest_candidates
 from lacuna.operators.reshape import to_long, to_wide
 from lacuna.session import materialize
 
 
-def _search(recv: pd.DataFrame, don: pd.DataFrame, k: int, names: list[str],
-            key: str) -> pd.DataFrame:
-    d = len(names)
-    scols = [f"s{i}" for i in range(d)]
-    vcols = [f"v{i}" for i in range(d)]
-    r = recv[scols].to_numpy(dtype=np.float64)
-    s = don[scols].to_numpy(dtype=np.float64)
-    v = don[vcols].to_numpy(dtype=np.float64)
-    rkeys = recv[key].to_numpy(dtype=np.int64)
-    dkeys = don[key].to_numpy(dtype=np.int64)
-    dist, _ = nan_euclidean_block(r, s, d)
-    out = []
-    for j in range(d):
-        rows = np.flatnonzero(np.isnan(r[:, j]))
-        cols = np.flatnonzero(~np.isnan(v[:, j]))
-        if rows.size == 0 or cols.size == 0:
-            continue
-        sub = dist[np.ix_(rows, cols)]
-        keys = np.broadcast_to(dkeys[cols], sub.shape)
-        order = np.lexsort((keys, sub), axis=1)[:, :k]
-        picked_d = np.take_along_axis(sub, order, axis=1)
-        picked_c = cols[order]
-        ok = np.isfinite(picked_d)
-        ri, ci = np.nonzero(ok)
-        out.append(pd.DataFrame({
-            "rkey": rkeys[rows[ri]], "feature": names[j], "dist": picked_d[ri, ci],
-            "dkey": dkeys[picked_c[ri, ci]], "dvalue": v[picked_c[ri, ci], j]}))
-    if not out:
-        return pd.DataFrame({"rkey": pd.Series(dtype="int64"), "feature": pd.Series(dtype=str),
-                             "dist": pd.Series(dtype="float64"), "dkey": pd.Series(dtype="int64"),
-                             "dvalue": pd.Series(dtype="float64")})
-    return pd.concat(out, ignore_index=True)
-
-
 def _scaled(df: DataFrame, features: list[str], groups: list[str]) -> DataFrame:
     """Adds s<i> (min-max scaled per group) and v<i> (raw) columns for every feature."""
     aggs = []
@@ -85,8 +47,9 @@ def _scaled(df: DataFrame, features: list[str], groups: list[str]) -> DataFrame:
 def knn_fills(df: DataFrame, ks: list[int], features: list[str] = presets.IMPUTED_COLUMNS,
               key: str = "subject_id", block_rows: int = BLOCK_ROWS,
               groups: list[str] | None = None) -> DataFrame:
-    """(groups, key, feature, k, fill) for every missing cell that has a comparable donor.
+    """(groups, key, feature, fills) for every missing cell that has a comparable donor.
 
+    ``fills`` has a ``k`` and a ``fill`` for each of ``ks``.
     Donors are searched once, for the largest k; smaller ones average the nearest of them.
     """
     groups = groups or []
@@ -101,13 +64,14 @@ def knn_fills(df: DataFrame, ks: list[int], features: list[str] = presets.IMPUTE
     vcols = [f"v{i}" for i in range(len(features))]
     receivers = table.where(any_null).select(*groups, key, *scols)
     donors = table.select(*groups, key, *scols, *vcols)
-    search = partial(_search, k=max(ks), names=list(features), key=key)
-    cands = nearest_candidates(receivers, donors, key, search, block_rows, groups)
-    fills = F.array(*[F.struct(F.lit(k).alias("k"), F.avg(F.when(F.col("place") <= k, F.col("dvalue"))).alias("fill"))
-                      for k in ks])
-    return top_k(cands, max(ks), groups).groupBy(*groups, "rkey", "feature").agg(fills.alias("fills")).select(
-        *groups, F.col("rkey").alias(key), "feature", F.explode("fills").alias("f")).select(
-        *groups, key, "feature", "f.*")
+    near = nearest_candidates(receivers, donors, key, features, max(ks), block_rows, groups)
+
+    def mean(k: int) -> Column:
+        nearest = F.slice("near", 1, k)
+        return F.aggregate(nearest, F.lit(0.0), lambda total, donor: total + donor["dvalue"]) / F.size(nearest)
+
+    return near.select(*groups, F.col("rkey").alias(key), "feature", F.array(*[
+        F.struct(F.lit(k).alias("k"), mean(k).alias("fill")) for k in ks]).alias("fills"))
 
 
 def impute_knn_long(df: DataFrame, ks: list[int], features: list[str] = presets.IMPUTED_COLUMNS,
@@ -121,11 +85,11 @@ def impute_knn_long(df: DataFrame, ks: list[int], features: list[str] = presets.
     mean_long = to_long(means, groups, features, "mean") if groups else means.unpivot(
         [], features, "feature", "mean")
     fills = knn_fills(df, ks, features, key, block_rows, groups)
-    long = to_long(df, [*groups, key], features).withColumn("k", F.explode(F.array(*map(F.lit, ks))))
-    long = long.join(fills, [*groups, key, "feature", "k"], "left")
+    long = to_long(df, [*groups, key], features).join(fills, [*groups, key, "feature"], "left")
     long = long.join(F.broadcast(mean_long), [*groups, "feature"], "left")
-    return long.select(*groups, key, "feature", "k",
-                       F.coalesce("value", "fill", "mean").alias("value"))
+    none = F.array(*[F.struct(F.lit(k).alias("k"), F.lit(None).cast("double").alias("fill")) for k in ks])
+    long = long.withColumn("f", F.explode(F.coalesce("fills", none)))
+    return long.select(*groups, key, "feature", "f.k", F.coalesce("value", "f.fill", "mean").alias("value"))
 
 
 def impute_knn(df: DataFrame, k: int = 5, features: list[str] = presets.IMPUTED_COLUMNS,

@@ -1,102 +1,145 @@
 """Exact nearest-donor search in bounded memory: receiver blocks against donor blocks.
 
-Rows are hashed into receiver blocks and donor blocks. Each receiver row is copied once per
+Rows are hashed into receiver blocks and larger donor blocks. Each receiver row is copied once per
 donor block and each donor row once per receiver block, so every (receiver block, donor
-block) pair meets in one ``cogroup`` task by an equi-join on the pair id. A task computes
-the distances of its pair in NumPy and emits only the k best donors per receiver cell, never
-all pairs. The per-block candidates (k per donor block) are merged by a ranked filter, which
-Spark runs as a partial top-k before the shuffle. Work is O(receivers x donors); memory per
-task is O(block size^2).
+block) pair meets in one ``cogroup`` task by an equi-join on the pair id. A task works on as many
+receivers at once as keep its distance matrix small. Rough distances come from matrix products;
+only donors near enough to be chosen are compared exactly and sorted. A task emits one row per
+missing cell with its k best donors, never all pairs. Work is O(receivers x donors); memory per
+task is bounded by the sizes of its blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lacuna.session import ship_package
 
-BLOCK_ROWS = 2048
+#: Receivers in a block, and how many times more donors a block has.
+BLOCK_ROWS, DONORS_PER_RECEIVER = 8192, 8
+#: Distances that a task holds at once.
+MATRIX_CELLS = 1 << 21
+#: A receiver's donors that are compared for all of its missing cells together.
+SHORTLIST = 256
+#: More than matrix products can be off for columns scaled to [0, 1].
+SLACK = 1e-9
 
-CANDIDATE_SCHEMA = ("rkey long, feature string, dist double, dkey long, dvalue double")
+NEAR_SCHEMA = "rkey long, feature string, near array<struct<dist:double,dkey:long,dvalue:double>>"
 
 
 def block_count(rows: int, block_rows: int = BLOCK_ROWS) -> int:
     return max(1, int(math.ceil(rows / block_rows)))
 
 
-def nearest_candidates(receivers: DataFrame, donors: DataFrame, key: str,
-                       search: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+def nearest_candidates(receivers: DataFrame, donors: DataFrame, key: str, features: list[str], k: int,
                        block_rows: int = BLOCK_ROWS, groups: list[str] | None = None) -> DataFrame:
-    """Run ``search(receiver_block, donor_block)`` over all block pairs and union the results.
+    """``rkey, feature, near`` for every missing cell that has a comparable donor.
 
-    ``search`` returns rows of ``CANDIDATE_SCHEMA`` (its own per-block top-k). With ``groups``
-    (for example the dataset variant), receivers only meet donors of their own group, and the
-    group columns are carried into the result: all groups run in the same job.
+    Both tables have the columns scaled to [0, 1] as ``s0``, ``s1``, ...; donors have their own values
+    as ``v0``, ``v1``, ... too. ``near`` lists the ``k`` nearest donors (all, if fewer) as ``dist, dkey,
+    dvalue``; ties go to the smaller key. With ``groups`` (for example the dataset variant), receivers
+    only meet donors of their own group: all groups run in the same job.
     """
     groups = groups or []
     ship_package(receivers.sparkSession)
-    if groups:
-        sizes = receivers.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-        dsizes = donors.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    else:
-        sizes, dsizes = receivers.count(), donors.count()
-    r_blocks, d_blocks = block_count(sizes, block_rows), block_count(dsizes, block_rows)
-    rb = F.pmod(F.xxhash64(F.col(key), F.lit("receiver")), F.lit(r_blocks))
-    db = F.pmod(F.xxhash64(F.col(key), F.lit("donor")), F.lit(d_blocks))
+    sizes, dsizes = ([row["count"] for row in table.groupBy(*groups).count().collect()] for table in (receivers, donors))
+    r_blocks = block_count(max(sizes, default=0), block_rows)
+    d_blocks = block_count(max(dsizes, default=0), block_rows * DONORS_PER_RECEIVER)
+    # Of one type on both sides, else equal blocks are dealt to different partitions.
+    rb = F.pmod(F.xxhash64(F.col(key), F.lit("receiver")), F.lit(r_blocks)).cast("int")
+    db = F.pmod(F.xxhash64(F.col(key), F.lit("donor")), F.lit(d_blocks)).cast("int")
     rec = receivers.withColumn("_rb", rb).withColumn(
         "_db", F.explode(F.sequence(F.lit(0), F.lit(d_blocks - 1))))
-    don = donors.withColumn("_db", db).withColumn(
+    # Renamed, because cogroup drops right-hand columns that both tables have from one source.
+    don = donors.select(*[F.col(c).alias(c) for c in donors.columns]).withColumn("_db", db).withColumn(
         "_rb", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))))
-    types = dict(receivers.dtypes)
-    schema = ", ".join([f"`{g}` {types[g]}" for g in groups] + [CANDIDATE_SCHEMA])
-
-    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            out = pd.DataFrame({"rkey": pd.Series(dtype="int64"), "feature": pd.Series(dtype=str),
-                                "dist": pd.Series(dtype="float64"),
-                                "dkey": pd.Series(dtype="int64"),
-                                "dvalue": pd.Series(dtype="float64")})
-        else:
-            out = search(left.drop(columns=["_rb", "_db", *groups]),
-                         right.drop(columns=["_rb", "_db", *groups]))
-        for g in reversed(groups):
-            out.insert(0, g, left[g].iloc[0] if not left.empty else None)
-        return out
-
-    return rec.groupBy(*groups, "_rb", "_db").cogroup(
-        don.groupBy(*groups, "_rb", "_db")).applyInPandas(run, schema)
-
-
-def top_k(candidates: DataFrame, k: int, groups: list[str] | None = None) -> DataFrame:
-    """The k nearest candidates per (group, receiver, feature) with their ``place`` from 1.
-
-    Ties go to the smaller donor key.
-    """
-    w = Window.partitionBy(*(groups or []), "rkey", "feature").orderBy("dist", "dkey")
-    return candidates.withColumn("place", F.row_number().over(w)).where(F.col("place") <= k)
-
-
-def nan_euclidean_block(recv: np.ndarray, don: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Null-aware distances sqrt(width / c * sum of squares over the c shared columns).
-
-    Returns (distance matrix, shared-column counts); pairs with no shared column get inf.
-    """
-    ro, do = ~np.isnan(recv), ~np.isnan(don)
-    r0, d0 = np.where(ro, recv, 0.0), np.where(do, don, 0.0)
-    shared = ro.astype(np.float64) @ do.T.astype(np.float64)
-    sq = np.zeros(shared.shape)
+    types, width = dict(receivers.dtypes), len(features)
+    schema = ", ".join([f"`{g}` {types[g]}" for g in groups] + [NEAR_SCHEMA])
+
+    def columns(table: pa.Table, letter: str) -> np.ndarray:
+        return np.column_stack([table.column(f"{letter}{j}").to_numpy() for j in range(width)]).astype(np.float64)
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        parts = []
+        if len(left) and len(right):
+            parts = list(_search(columns(left, "s"), columns(right, "s"), columns(right, "v"),
+                                 right.column(key).to_numpy(), k))
+        rows, column, counts, dist, dkey, dvalue = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0)] * 6
+        near = pa.StructArray.from_arrays([pa.array(dist, pa.float64()), pa.array(dkey.astype(np.int64)), pa.array(
+            dvalue, pa.float64())], names=["dist", "dkey", "dvalue"])
+        at = pa.array(rows.astype(np.int64))
+        cells = {g: left.column(g).take(at) for g in groups} | {
+            "rkey": left.column(key).take(at) if len(left) else pa.array([], pa.int64()),
+            "feature": pa.array(features, pa.string()).take(pa.array(column.astype(np.int64))),
+            "near": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), near)}
+        return pa.table(cells)
+
+    # Pairs of blocks are few bytes and much work, so each may have a task of its own.
+    pair, tasks = [*groups, "_rb", "_db"], max(1, len(sizes) * r_blocks * d_blocks)
+    found = rec.repartition(tasks, *pair).groupBy(*pair).cogroup(
+        don.repartition(tasks, *pair).groupBy(*pair)).applyInArrow(run, schema)
+    if d_blocks == 1:
+        return found
+    return found.groupBy(*groups, "rkey", "feature").agg(
+        F.slice(F.array_sort(F.flatten(F.collect_list("near"))), 1, k).alias("near"))
+
+
+def _search(recv: np.ndarray, don: np.ndarray, values: np.ndarray, keys: np.ndarray, k: int):
+    """Receivers, columns and numbers of donors of missing cells, and the donors' distances, keys and values."""
+    observed = ~np.isnan(values)
+    step = max(1, MATRIX_CELLS // len(don))
+    for a in range(0, len(recv), step):
+        part = recv[a:a + step]
+        missing, rough = np.isnan(part), rough_distances(part, don)
+        ri, ci, whole = _nearest(rough, max(SHORTLIST, k))
+        dist = distances(part[ri], don[ci])
+        order = np.lexsort((keys[ci], dist, ri))
+        ri, ci, dist = ri[order], ci[order], dist[order]
+        for j in np.flatnonzero(missing.any(axis=0)):
+            ok = missing[ri, j] & observed[ci, j]
+            r, c, d = ri[ok], ci[ok], dist[ok]
+            # Where the shortlist holds fewer than k donors of this column, others may be further out.
+            few = np.flatnonzero(missing[:, j] & ~whole & (np.bincount(r, minlength=len(part)) < k))
+            if len(few):
+                fr, fc, _ = _nearest(np.where(observed[:, j], rough[few], np.inf), k)
+                fd = distances(part[few[fr]], don[fc])
+                stay = ~np.isin(r, few)
+                r, c, d = (np.concatenate(x) for x in ((r[stay], few[fr]), (c[stay], fc), (d[stay], fd)))
+                order = np.lexsort((keys[c], d, r))
+                r, c, d = r[order], c[order], d[order]
+            best = np.arange(len(r)) - np.searchsorted(r, r) < k
+            r, c, d = r[best], c[best], d[best]
+            rows, counts = np.unique(r, return_counts=True)
+            yield a + rows, np.full(len(rows), j), counts, d, keys[c], values[c, j]
+
+
+def _nearest(rough: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of each receiver and its ``m`` nearest donors or more, and whether these are all comparable ones."""
+    limit = np.partition(rough, m - 1, axis=1)[:, m - 1] if m < rough.shape[1] else np.full(len(rough), np.inf)
+    ri, ci = np.nonzero(rough <= np.where(np.isinf(limit), np.finfo(float).max, limit + SLACK)[:, None])
+    return ri, ci, np.isinf(limit)
+
+
+def rough_distances(recv: np.ndarray, don: np.ndarray) -> np.ndarray:
+    """Squared null-aware distances of all pairs, nearly; pairs with no shared column get inf."""
+    ro, do = (~np.isnan(recv)).astype(np.float64), (~np.isnan(don)).astype(np.float64)
+    r0, d0 = np.nan_to_num(recv), np.nan_to_num(don)
+    shared = ro @ do.T
+    rough = np.hstack([r0 * r0, ro, -2 * r0]) @ np.hstack([do, d0 * d0, d0]).T
+    rough *= recv.shape[1] / np.maximum(shared, 1)
+    rough[shared == 0] = np.inf
+    return rough
+
+
+def distances(recv: np.ndarray, don: np.ndarray) -> np.ndarray:
+    """Null-aware distances of rows side by side: sqrt(width / c * sum of squares over the c shared columns)."""
+    squares = np.nan_to_num((recv - don) ** 2)
+    total = np.zeros(len(recv))
     for j in range(recv.shape[1]):
-        both = ro[:, j][:, None] & do[:, j][None, :]
-        diff = r0[:, j][:, None] - d0[:, j][None, :]
-        sq += np.where(both, diff * diff, 0.0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        dist = np.sqrt(width / shared * sq)
-    dist[shared == 0] = np.inf
-    return dist, shared
+        total += squares[:, j]
+    return np.sqrt(recv.shape[1] / (~np.isnan(recv - don)).sum(axis=1) * total)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lacuna.imputers import knn, mice, simple, store, trees
+from lacuna.operators import neighbours
 
 
 def frame(spark, arr):
@@ -62,6 +63,30 @@ def test_knn_matches_brute_force(spark):
     np.testing.assert_allclose(got, brute_knn(x, 3), rtol=1e-9, atol=1e-9)
 
 
+def test_near_donors_are_found_beyond_the_shortlist_and_across_blocks(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(150, 4)).round(1)
+    x[rng.random(x.shape) < 0.3] = np.nan
+    x[rng.random(150) < 0.8, 2] = np.nan
+    keys = rng.permutation(150)
+    unit = (x - np.nanmin(x, 0)) / (np.nanmax(x, 0) - np.nanmin(x, 0))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbours, "SHORTLIST", 7)
+        patch.setattr(neighbours, "MATRIX_CELLS", 3000)
+        found = {(r, j): [*zip(np.split(d, np.cumsum(n))[i], np.split(key, np.cumsum(n))[i])]
+                 for rows, column, n, d, key, _ in neighbours._search(unit, unit, x, keys, 5)
+                 for i, (r, j) in enumerate(zip(rows, column))}
+    for r, j in zip(*np.nonzero(np.isnan(x))):
+        every = neighbours.distances(np.repeat(unit[r:r + 1], 150, 0), unit)
+        want = sorted((d, k) for d, k, v in zip(every, keys, x[:, j]) if np.isfinite(d) and not np.isnan(v))[:5]
+        assert found.get((r, j), []) == want
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbours, "DONORS_PER_RECEIVER", 1)
+        df, cols = frame(spark, x[:60])
+        got = values(knn.impute_knn(df, 3, cols, block_rows=16), cols)
+    np.testing.assert_allclose(got, brute_knn(x[:60], 3), rtol=1e-9, atol=1e-9)
+
+
 def test_mice_hand_worked(spark):
     df, cols = frame(spark, np.array([[1, 3], [2, 5], [3, 7], [4, np.nan]], dtype=float))
     assert values(mice.impute_mice_linear(df, cols), cols)[-1, 1] == pytest.approx(9.0)
