@@ -2,9 +2,11 @@
 
 Every round visits the columns from fewest to most nulls. A forest is fitted on the rows
 where the column is observed (all other columns as inputs, current values) and predicts the
-missing cells. With matching, a missing cell instead copies the real value of one of the
-``candidates`` observed rows whose predictions are closest to its own, picked by a keyed
-draw. These are found by their place in sorted order. ``datasets`` chains with different seeds are averaged per cell. A column without
+missing cells. All forests of a chain have the same seed, so rounds change less and less and
+the chain can stop; with new seeds chance would move the values in every round. With matching,
+a missing cell instead copies the real value of one of the ``candidates`` observed rows whose
+predictions are closest to its own, picked by a keyed draw. These are found by their place in
+sorted order. ``datasets`` chains with different seeds are averaged per cell. A column without
 observed values stays null and is no input to the others. The table is written to the shared
 scratch folder after every column, so no forest repeats the predictions before it and a lost
 executor recomputes at most one column.
@@ -13,7 +15,7 @@ executor recomputes at most one column.
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ from lacuna.operators.nearest_values import nearest_donors
 from lacuna.session import materialize
 
 
+class _ForestModel(RandomForestRegressionModel):
+    """A fitted forest that does not list its trees: a wrapper for each takes longer than a small fit."""
+
+    trees = ()
+
+
+class _Forest(RandomForestRegressor):
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def _order(df: DataFrame, features: list[str]) -> tuple[list[str], list[str]]:
     """Columns with an observed value, and those of them to fill, fewest nulls first."""
     row = df.agg(F.count(F.lit(1)).alias("_n"),
@@ -48,8 +61,9 @@ def _chain(df: DataFrame, features: list[str], key: str, max_iter: int, tol: flo
         for c in order:
             others = [o for o in observed if o != c]
             assembled = VectorAssembler(inputCols=others, outputCol="_x").transform(current)
-            model = RandomForestRegressor(featuresCol="_x", labelCol=c, numTrees=n_trees,
-                                          seed=seed + rnd).fit(assembled.where(~F.col(miss[c])))
+            # Trees draw their rows by place, so equal tables must come in equal order.
+            known = assembled.where(~F.col(miss[c])).repartition(key).sortWithinPartitions(key)
+            model = _Forest(featuresCol="_x", labelCol=c, numTrees=n_trees, seed=seed).fit(known)
             pred = model.transform(assembled).drop("_x")
             if matching:
                 donors = pred.where(~F.col(miss[c])).select(
@@ -65,7 +79,7 @@ def _chain(df: DataFrame, features: list[str], key: str, max_iter: int, tol: flo
             current = materialize(pred.withColumn(c, F.when(F.col(miss[c]), fill).otherwise(F.col(c))).select(
                 key, *features, *miss.values()))
         delta = current.alias("a").join(prev.alias("b"), key).agg(
-            F.greatest(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))) for c in order]).alias("d")
+            F.array_max(F.array(*[F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))) for c in order])).alias("d")
         ).first()["d"] or 0.0
         if delta < tol * scale:
             break

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lacuna.imputers import knn, mice, simple, store, trees
 from lacuna.operators import neighbours
+from lacuna.session import materialize
 
 
 def frame(spark, arr):
@@ -153,6 +154,19 @@ def test_forest_and_matching_laws(spark):
         assert set(np.round(match[np.isnan(x[:, j]), j], 9)) <= observed
 
 
+def test_forest_chain_stops_when_a_round_changes_nothing(spark, monkeypatch):
+    rng = np.random.default_rng(14)
+    x = rng.normal(size=(20, 2))
+    x[:4, 1] = np.nan
+    df, cols = frame(spark, x)
+    written = []
+    monkeypatch.setattr(trees, "materialize", lambda table: written.append(1) or materialize(table))
+    # Only one column has gaps, so its second forest has the same inputs as its first.
+    filled = values(trees.impute_mice_forest(df, cols, max_iter=6, n_trees=3), cols)
+    assert len(written) == 2 + 2
+    np.testing.assert_allclose(filled[~np.isnan(x)], x[~np.isnan(x)])
+
+
 def test_tree_chains_leave_empty_columns_null(spark):
     rng = np.random.default_rng(12)
     x = rng.normal(size=(20, 3))
