@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +169,19 @@ def test_forest_chain_stops_when_a_round_changes_nothing(spark, monkeypatch):
     np.testing.assert_allclose(filled[~np.isnan(x)], x[~np.isnan(x)])
 
 
+def test_matching_chains_run_side_by_side(spark, monkeypatch):
+    df, cols = frame(spark, np.array([[1.0, 2.0], [3.0, 4.0]]))
+    both, chain = Barrier(2, timeout=60), trees._chain
+
+    def meet(*args):
+        both.wait()
+        return chain(*args)
+
+    monkeypatch.setattr(trees, "_chain", meet)
+    filled = trees.impute_mice_matching(df, cols, datasets=2)
+    np.testing.assert_array_equal(values(filled, cols), [[1, 2], [3, 4]])
+
+
 def test_tree_chains_leave_empty_columns_null(spark):
     rng = np.random.default_rng(12)
     x = rng.normal(size=(20, 3))
