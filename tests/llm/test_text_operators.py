@@ -316,3 +316,17 @@ def test_lines_of_rows_that_share_an_id_are_kept_apart(spark):
     assert sorted(left, key=str) == sorted(
         [(1, "same line\nfirst text"), (1, "second text"), (None, near), (None, "third text")], key=str)
     assert repeated_lines.repeated_lines(docs).count() == 4
+
+
+def test_shared_frequent_words_and_copies_make_few_pairs(spark):
+    """Many lines of the same few words, a large group of near copies and one of copies."""
+    random.seed(4)
+    frequent, near = "the of and to in that it is was for".split(), [f"near{k}" for k in range(20)]
+    texts = [" ".join([*random.sample(frequent, 6), *(f"own{k}x{j}" for j in range(8))]) for k in range(300)]
+    texts += [" ".join([*near, f"end{k}"]) for k in range(300)] + ["one line that many documents have"] * 300
+    docs = spark.createDataFrame([(k, k, text) for k, text in enumerate(texts)], "id long, row long, text string")
+    found = repeated_lines.keyed_lines(docs, "text")
+    loose = found.where("own.id < 300").select("set")
+    assert found.where("own is null").join(loose, "set").isEmpty()
+    gone = [r["id"] for r in repeated_lines.repeated_lines(docs, "id").where("size(removed) > 0").collect()]
+    assert sorted(gone) == [*range(301, 600), *range(601, 900)]
