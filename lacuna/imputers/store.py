@@ -25,12 +25,9 @@ def model_rows(model) -> list[tuple]:
                  [float(model.mins[c]), float(model.maxs[c])] if model.mins[c] is not None else [])
                 for c in model.mins]
     if isinstance(model, LinearChainModel):
-        d = len(model.features)
         rows = [("linear_chain", f"feature:{i}:{c}", [0], []) for i, c in enumerate(model.features)]
-        rows.append(("linear_chain", "rounds", [1], [float(model.rounds)]))
-        rows += [("linear_chain", f"pattern:{int(p)}", [d, d + 1],
-                  [float(x) for x in model.coefs[i].ravel()]) for i, p in enumerate(model.patterns)]
-        return rows
+        return rows + [("linear_chain", name, list(getattr(model, name).shape),
+                        [float(x) for x in getattr(model, name).ravel()]) for name in ("center", "order", "weights")]
     raise TypeError(f"cannot store {type(model).__name__}")
 
 
@@ -51,13 +48,9 @@ def load_model(spark: SparkSession, path: str):
         feats = sorted((int(r["name"].split(":")[1]), r["name"].split(":", 2)[2])
                        for r in rows if r["name"].startswith("feature:"))
         features = [c for _, c in feats]
-        rounds = int(next(r["values"][0] for r in rows if r["name"] == "rounds"))
-        pats = [(int(r["name"].split(":")[1]), r) for r in rows if r["name"].startswith("pattern:")]
-        pats.sort()
-        patterns = np.array([p for p, _ in pats], dtype=np.int64)
-        coefs = np.array([np.array(r["values"]).reshape(r["shape"]) for _, r in pats]) if pats \
-            else np.zeros((0, len(features), len(features) + 1))
-        return LinearChainModel(features, patterns, coefs, rounds)
+        arrays = {r["name"]: np.array(r["values"], np.float64).reshape(r["shape"])
+                  for r in rows if not r["name"].startswith("feature:")}
+        return LinearChainModel(features, arrays["center"], arrays["order"].astype(np.int64), arrays["weights"])
     raise ValueError(f"no stored model at {path}")
 
 

@@ -126,6 +126,22 @@ def test_mice_matches_row_level_chain(spark):
     np.testing.assert_allclose(got, brute_mice(x, 20), rtol=1e-6, atol=1e-6)
 
 
+def test_more_rounds_of_linear_chains_take_no_more_jobs(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(40, 4)) @ rng.normal(size=(4, 4))
+    x[rng.random(x.shape) < 0.3] = np.nan
+    df, cols = frame(spark, x)
+    df, context, jobs = materialize(df), spark.sparkContext, []
+    for rounds in (20, 60):
+        context.setJobGroup(f"chain of {rounds} rounds", "")
+        model = mice.fit_mice_linear_groups(df, [], cols, [5, rounds], tol=0.0)
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(f"chain of {rounds} rounds")))
+        assert (model[5][()].rounds, model[rounds][()].rounds) == (5, rounds)
+        np.testing.assert_allclose(model[rounds][()].fill(x)[0], brute_mice(x, rounds, 0.0), rtol=1e-6, atol=1e-6)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+
+
 def test_observed_cells_unchanged_and_no_nulls(spark):
     rng = np.random.default_rng(7)
     x = rng.normal(size=(30, 3))
