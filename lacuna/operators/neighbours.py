@@ -28,6 +28,8 @@ MATRIX_CELLS = 1 << 21
 SHORTLIST = 256
 #: More than matrix products can be off for columns scaled to [0, 1].
 SLACK = 1e-9
+#: Donors of which only the nearest is looked at to find how far a receiver's shortlist reaches.
+DONORS_TOGETHER = 16
 
 NEAR_SCHEMA = "rkey long, feature string, near array<struct<dist:double,dkey:long,dvalue:double>>"
 
@@ -91,11 +93,11 @@ def nearest_candidates(receivers: DataFrame, donors: DataFrame, key: str, featur
 
 def _search(recv: np.ndarray, don: np.ndarray, values: np.ndarray, keys: np.ndarray, k: int):
     """Receivers, columns and numbers of donors of missing cells, and the donors' distances, keys and values."""
-    observed = ~np.isnan(values)
+    observed, factors = ~np.isnan(values), donor_factors(don)
     step = max(1, MATRIX_CELLS // len(don))
     for a in range(0, len(recv), step):
         part = recv[a:a + step]
-        missing, rough = np.isnan(part), rough_distances(part, don)
+        missing, rough = np.isnan(part), rough_distances(part, factors)
         ri, ci, whole = _nearest(rough, max(SHORTLIST, k))
         dist = distances(part[ri], don[ci])
         order = np.lexsort((keys[ci], dist, ri))
@@ -120,19 +122,31 @@ def _search(recv: np.ndarray, don: np.ndarray, values: np.ndarray, keys: np.ndar
 
 def _nearest(rough: np.ndarray, m: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of each receiver and its ``m`` nearest donors or more, and whether these are all comparable ones."""
-    limit = np.partition(rough, m - 1, axis=1)[:, m - 1] if m < rough.shape[1] else np.full(len(rough), np.inf)
-    ri, ci = np.nonzero(rough <= np.where(np.isinf(limit), np.finfo(float).max, limit + SLACK)[:, None])
-    return ri, ci, np.isinf(limit)
-
-
-def rough_distances(recv: np.ndarray, don: np.ndarray) -> np.ndarray:
-    """Squared null-aware distances of all pairs, nearly; pairs with no shared column get inf."""
-    ro, do = (~np.isnan(recv)).astype(np.float64), (~np.isnan(don)).astype(np.float64)
-    r0, d0 = np.nan_to_num(recv), np.nan_to_num(don)
-    shared = ro @ do.T
-    rough = np.hstack([r0 * r0, ro, -2 * r0]) @ np.hstack([do, d0 * d0, d0]).T
-    rough *= recv.shape[1] / np.maximum(shared, 1)
-    rough[shared == 0] = np.inf
+    rows, donors = rough.shape
+    least = rough
+    if donors > m * DONORS_TOGETHER:
+        # The m-th smallest of the minima of separate sets of donors is no less than that of all donors.
+        whole = donors - donors % DONORS_TOGETHER
+        least = np.fmin.reduce(rough[:, :whole].reshape(rows, DONORS_TOGETHER, -1), axis=1)
+    limit = np.partition(least, m - 1, axis=1)[:, m - 1] if m < least.shape[1] else np.full(rows, np.inf)
+    every = ~np.isfinite(limit)
+    near = rough <= np.where(every, np.finfo(float).max, limit + SLACK)[:, None]
+    ri, ci = np.divmod(np.flatnonzero(near), donors)
+    return ri, ci, every
+
+
+def donor_factors(don: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The donors' side of the matrix products in ``rough_distances``: made once for all receivers."""
+    do, d0 = (~np.isnan(don)).astype(np.float64), np.nan_to_num(don)
+    return np.ascontiguousarray(do.T), np.ascontiguousarray(np.hstack([do, d0 * d0, d0]).T)
+
+
+def rough_distances(recv: np.ndarray, factors: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Squared null-aware distances of all pairs, nearly; pairs with no shared column get nan."""
+    ro, r0 = (~np.isnan(recv)).astype(np.float64), np.nan_to_num(recv)
+    rough = np.hstack([r0 * r0, ro, -2 * r0]) @ factors[1]
+    with np.errstate(invalid="ignore"):  # Without shared columns, both are exactly 0.
+        rough /= (ro / recv.shape[1]) @ factors[0]
     return rough
 
 

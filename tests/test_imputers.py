@@ -90,6 +90,16 @@ def test_near_donors_are_found_beyond_the_shortlist_and_across_blocks(spark):
     np.testing.assert_allclose(got, brute_knn(x[:60], 3), rtol=1e-9, atol=1e-9)
 
 
+def test_donors_are_prepared_once_for_all_receivers(monkeypatch):
+    x, calls, prepare = np.random.default_rng(4).random((90, 3)), [], neighbours.donor_factors
+    x[::2, 0] = np.nan
+    monkeypatch.setattr(neighbours, "MATRIX_CELLS", 900)
+    monkeypatch.setattr(neighbours, "donor_factors", lambda donors: calls.append(1) or prepare(donors))
+    found = list(neighbours._search(x, x, x, np.arange(90), 2))
+    assert sum(len(rows) for rows, *_ in found) == 45 and len(found) > 1
+    assert len(calls) == 1
+
+
 def test_mice_hand_worked(spark):
     df, cols = frame(spark, np.array([[1, 3], [2, 5], [3, 7], [4, np.nan]], dtype=float))
     assert values(mice.impute_mice_linear(df, cols), cols)[-1, 1] == pytest.approx(9.0)
