import_chart_events: read the CSV text once for all records

Symptom: Loading a CSV delivery scanned its text three times: once to count quotes, and twice to get single-line and multi-line records, with the same Python step run in both.
Evidence: On 5.06 million chart events the load read 30.4 million rows in all and used 1606 s of task time a GB; the second scan alone took 20 s of tasks and gave no row.
Fix: Lines of a record are joined in the batch that holds them and parsed there. Only records cut by a border between blocks or batches are stored in parts beside the tables, then joined and added. The column name _part is now taken, as unreadable, file and readable were.
Effect: at 1 GB of input CPU 1532 -> 1381 s, shuffle 3.94 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 22.67 -> 16.13 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9269 -> 7070 s, shuffle 24.14 -> 24.14 GB, spill 18.89 -> 19.21 GB, read 140.37 -> 100.02 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1635 -> 1567 s, shuffle 3.90 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 22.57 -> 16.03 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -3,8 +3,8 @@
 Quoted text may hold line breaks, so a file cannot simply be cut at them. It can be cut all the
 same: a line break lies inside quotes when an odd number of the lines before it hold an odd number
 of quotes. One pass counts such lines per block of each file, which tells every block how it
-begins. A second pass then finds the few lines that belong together and joins them; all others are
-parsed where they are read.
+begins. A second pass joins the lines of each record and parses them where they are read. Only
+records that a border between blocks or batches cuts are stored in parts, and joined from there.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from lacuna.session import ship_package
 
-PLACED = "text string, file string, block long, line long, record long, header boolean"
+RECORDS = "text string, file string, block long, line long, record long"
 
 
 def csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -42,12 +42,15 @@ def _odd_lines_before(lines: DataFrame) -> dict[tuple[str, int], int]:
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """``file, text`` of every record, without each file's header line and without blank lines."""
+    """``file, text, _part`` of every record, without each file's header line.
+
+    A record that a border cuts has no text, but parts that tell its number and their place.
+    """
     ship_package(spark)
     lines = csv_lines(spark, path)
     before = spark.sparkContext.broadcast(_odd_lines_before(lines))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, odd_before, line = None, 0, 0
         for batch in batches:
             file, block = batch.column("file"), batch.column("block")
@@ -59,22 +62,35 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
                 here = (file[a].as_py(), block[a].as_py())
                 if here != at:
                     at, odd_before, line = here, before.value[here], 0
+                header = int(line == 0 and at[1] == 0)
                 odd = batch.column("odd")[a:b].to_numpy().astype(np.int64)
                 sofar = odd_before + np.cumsum(odd)
-                inside = ((sofar - odd) % 2 == 1) | (odd == 1)
-                number = np.arange(line, line + b - a)
+                inside = (sofar - odd) % 2 == 1
+                # The header line stands alone, and what follows a border is at least a part.
+                first = np.flatnonzero(~inside | (np.arange(b - a) <= header))
+                cut = inside[first]
+                cut[-1] |= sofar[-1] % 2 == 1
+                text = batch.column("text")[a:b]
+                joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([*first, b - a], pa.int32()), text),
+                                        pa.scalar("\n", text.type))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("text")[a:b], file[a:b], block[a:b], pa.array(number),
-                     pa.array((sofar + 1) // 2, mask=~inside), pa.array((number == 0) & (at[1] == 0))],
-                    names=["text", "file", "block", "line", "record", "header"])
+                    [joined, file[a:a + len(first)], block[a:a + len(first)], pa.array(line + first),
+                     pa.array((sofar[first] + 1) // 2, mask=~cut)],
+                    names=["text", "file", "block", "line", "record"])[header:]
                 odd_before, line = int(sofar[-1]), line + b - a
 
-    placed = lines.mapInArrow(place, PLACED).where("not header")
-    parts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = placed.where("record is not null").groupBy("file", "record").agg(
-        F.array_join(F.transform(parts, lambda part: part["text"]), "\n").alias("text"))
-    whole = placed.where("record is null").select("file", "text").unionByName(joined.select("file", "text"))
-    return whole.withColumn("text", F.regexp_replace("text", "\r$", "")).where("text <> ''")
+    whole = F.col("record").isNull()
+    return lines.mapInArrow(join, RECORDS).select(
+        "file", F.when(whole, F.col("text")).alias("text"),
+        F.when(~whole, F.struct("record", "block", "line", "text")).alias("_part"))
+
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """The cut records as whole ones, with the columns of ``csv_records``."""
+    ordered = F.sort_array(F.collect_list(F.struct("_part.block", "_part.line", "_part.text")))
+    return parts.groupBy("file", "_part.record").agg(
+        F.array_join(F.transform(ordered, lambda part: part["text"]), "\n").alias("text")).select(
+        "file", "text", F.lit(None).cast(parts.schema["_part"].dataType).alias("_part"))
 
 
 def load_csv(spark: SparkSession, path: str, schema: T.StructType, out: str) -> tuple[DataFrame, DataFrame]:
@@ -82,16 +98,25 @@ def load_csv(spark: SparkSession, path: str, schema: T.StructType, out: str) ->
 
     An empty field is null and ``""`` is an empty text. A line is unreadable when it has too few or
     too many fields, or one that is not of its column's type; it is kept with its file. Both tables
-    are written in one pass, in folders of their own.
+    are written in one pass, in folders of their own. A third folder, where ``readable`` is null,
+    keeps the parts of cut records; joined, they are added to the two tables.
     """
     # Nothing in a delivery equals this text, so only empty fields are read as null.
     options = {"nullValue": f"null-{uuid.uuid4().hex}", "emptyValue": "", "escape": '"', "multiLine": "true",
                "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unreadable", "maxCharsPerColumn": "-1"}
     parsed = T.StructType([*schema.fields, T.StructField("unreadable", T.StringType())])
-    rows = csv_records(spark, path).select("file", F.from_csv("text", parsed.simpleString()[7:-1].replace(":", " "), options).alias("row"))
-    rows = rows.select("row.*", F.when(F.col("row.unreadable").isNotNull(), F.col("file")).alias("file"),
-                       F.col("row.unreadable").isNull().alias("readable"))
-    rows.write.mode("overwrite").partitionBy("readable").parquet(out)
-    written = spark.read.schema(rows.schema).parquet(out)
+
+    def store(records: DataFrame, mode: str) -> DataFrame:
+        whole = F.col("_part").isNull()
+        rows = records.withColumn("text", F.regexp_replace("text", "\r$", "")).where(~whole | (F.col("text") != ""))
+        rows = rows.select("file", "_part", F.from_csv("text", parsed.simpleString()[7:-1].replace(":", " "), options).alias("row"))
+        readable = F.when(whole, F.col("row.unreadable").isNull())
+        rows = rows.select("row.*", F.when(readable, None).otherwise(F.col("file")).alias("file"), "_part",
+                           readable.alias("readable"))
+        rows.write.mode(mode).partitionBy("readable").parquet(out)
+        return spark.read.schema(rows.schema).parquet(out)
+
+    parts = store(csv_records(spark, path), "overwrite").where("readable is null")
+    written = store(_joined(parts), "append")
     return (written.where("readable").select(*schema.fieldNames()),
             written.where("not readable").select("file", F.col("unreadable").alias("line")))

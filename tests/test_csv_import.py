@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import random
 
+import pytest
 from pyspark.sql import types as T
 
 from lacuna.sources import csv_import
@@ -26,7 +27,8 @@ def write_file(path, rows, ending):
                 f.write("unreadable" + ending + "x,a,,," + ending + ending)
 
 
-def test_rows_equal_the_delivery_however_it_is_cut(spark, tmp_path):
+@pytest.mark.parametrize("batch_rows", ["10000", "7"])
+def test_rows_equal_the_delivery_however_it_is_cut(spark, tmp_path, batch_rows):
     random.seed(8)
     notes = [None, "", " ", "a", ' "quoted", ', "two\nlines", "\n\n", 'odd " quote\r\nand, more\n"', "é\t日本", "null", "1,2", "\\", '\\"',
              "unreadable", "\n" * 30 + '"'] + ["long " * 200]
@@ -39,6 +41,7 @@ def test_rows_equal_the_delivery_however_it_is_cut(spark, tmp_path):
     write_file(tmp_path / "in" / "empty.csv", [], "\n")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         assert csv_import.csv_lines(spark, str(tmp_path / "in")).select("file", "block").distinct().count() > 20
@@ -46,7 +49,32 @@ def test_rows_equal_the_delivery_however_it_is_cut(spark, tmp_path):
         got, lines = [tuple(r) for r in table.collect()], bad.collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert sorted(map(repr, got)) == sorted(map(repr, rows))
     assert sorted((r["file"][-5:], r["line"]) for r in lines) == [
         ("a.csv", "unreadable"), ("a.csv", "x,a,,,"), ("b.csv", "unreadable"), ("b.csv", "x,a,,,")]
+
+
+@pytest.mark.parametrize("batch_rows", ["10000", "1", "2", "3"])
+def test_headers_with_line_breaks_blank_lines_and_open_quotes(spark, tmp_path, batch_rows):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text('id,"no\nte",at,flag,last\n\n1,"\n\n",,true,"x"\n\n\n2,"a\n\nb",,,""\n', newline="")
+    (tmp_path / "in" / "b.csv").write_text('id,note,at,flag,last\r\n3,,,,\r\n\r\n4,"open\r\n5,c,,,\r\n\r\n', newline="")
+    (tmp_path / "in" / "c.csv").write_text("", newline="")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        table, bad = csv_import.load_csv(spark, str(tmp_path / "in"), SCHEMA, str(tmp_path / "out"))
+        got, lines = sorted((tuple(r) for r in table.collect()), key=repr), bad.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == [(1, "\n\n", None, True, "x"), (2, "a\n\nb", None, None, ""), (3, None, None, None, None)]
+    assert sorted((r["file"][-5:], r["line"]) for r in lines) == [
+        ("a.csv", 'te",at,flag,last'), ("b.csv", '4,"open\r\n5,c,,,')]
+
+
+def test_one_scan_gives_all_records(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    write_file(tmp_path / "in" / "a.csv", [(1, "two\nlines", None, True, "")], "\n")
+    plan = csv_import.csv_records(spark, str(tmp_path / "in"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1
